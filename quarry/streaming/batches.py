@@ -1,0 +1,95 @@
+"""File-stream sources and exactly-once per-micro-batch outputs.
+
+Stream aggregations here keep no state store: each micro-batch is aggregated
+on its own (partial aggregates) and written under ``<out>/batch_id=<id>``.
+The current result is the sum of the partials, computed by a batch query.
+This keeps every row however late it arrives (no watermark drops anything),
+and state never has to fit in executor memory.
+
+Exactly once: the stream checkpoint records which files each batch read, and
+a batch folder whose write finished (``_SUCCESS``) is skipped when a restart
+replays that batch, so no batch is counted twice and none is lost.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+BatchTransform = Callable[[DataFrame], DataFrame]
+
+
+def watch_path(path: str) -> str:
+    """A path the file-stream source can watch.
+
+    A folder is watched as is. A single file (``.../name.parquet`` stored as one
+    file) is watched through a glob that matches only that name, since the
+    stream source lists folders.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
+    path = path.rstrip("/")
+    head, _, last = path.rpartition("/")
+    if "." not in last or len(last) < 2:
+        return path
+    return f"{head}/{last[:-1]}[{last[-1]}]"
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the parquet files arriving at ``path``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(watch_path(path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def batch_writer(out: str, transform: BatchTransform) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``transform(batch)`` to ``<out>/batch_id=<id>``.
+
+    A batch whose folder already holds a finished write is skipped; an
+    unfinished one (a crash mid-write) is written again in full.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out}/batch_id={batch_id}"
+        spark = batch.sparkSession
+        if _exists(spark, f"{target}/_SUCCESS"):
+            return
+        transform(batch).write.mode("overwrite").parquet(target)
+
+    return write
+
+
+def run_batches(stream: DataFrame, out: str, checkpoint: str, transform: BatchTransform,
+                trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a stream writing per-batch outputs; by default process what is there, then stop.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger``; give
+    ``{"processingTime": "2 seconds"}`` to keep running on arriving files.
+    """
+    writer = stream.writeStream.foreachBatch(batch_writer(out, transform)).option(
+        "checkpointLocation", checkpoint
+    )
+    if name:
+        writer = writer.queryName(name)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    if not trigger:
+        query.awaitTermination()
+    return query
+
+
+def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """All per-batch outputs written so far (an empty table before the first batch)."""
+    if not _exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out)
