@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.plans.loads import MENU_ROWS_SQL
 from quarry.sources.lines import load_menu_lines
 from quarry.sources.tables import read_table
 
@@ -56,3 +57,16 @@ def menu_category_leaders_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def menu_category_max_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_max_mean(menu_items(read_table(spark, folder, "menu_lines")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+MENU_CATEGORY_MAX_MEAN_SQL = MENU_ROWS_SQL + """
+SELECT "1" AS Category, count(*) AS items, max("4") AS Max, avg("4") AS Average FROM menu GROUP BY "1"
+"""
+
+MENU_CATEGORY_LEADERS_SQL = MENU_ROWS_SQL + """,
+s AS (SELECT "1" AS c, max("4") AS mx, avg("4") AS av FROM menu GROUP BY "1")
+SELECT menu."1" AS Category, menu."2" AS SubCategory, s.mx AS Max, s.av AS Average
+FROM menu JOIN s ON menu."1" = s.c AND menu."4" = s.mx
+"""

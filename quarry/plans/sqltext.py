@@ -9,14 +9,14 @@ snippets spell the shared parsing rules once, in the same terms as
 from quarry.functions.numbers import DECIMAL_TEXT, WHOLE_TEXT
 
 # White space trimmed around numbers before the cast, as the pattern allows it.
-_WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+WS_SQL = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 
 def decimal_sql(col: str) -> str:
     """SQL of ``parse_decimal``: a double, or null for text that is not a decimal number."""
     return (
         f"(CASE WHEN regexp_matches({col}, '{DECIMAL_TEXT}') "
-        f"THEN TRY_CAST(trim({col}, {_WS}) AS DOUBLE) END)"
+        f"THEN TRY_CAST(trim({col}, {WS_SQL}) AS DOUBLE) END)"
     )
 
 
@@ -24,7 +24,7 @@ def whole_sql(col: str) -> str:
     """SQL of ``parse_whole``: a 32-bit integer, or null."""
     return (
         f"(CASE WHEN regexp_matches({col}, '{WHOLE_TEXT}') "
-        f"THEN TRY_CAST(trim({col}, {_WS}) AS INTEGER) END)"
+        f"THEN TRY_CAST(trim({col}, {WS_SQL}) AS INTEGER) END)"
     )
 
 
