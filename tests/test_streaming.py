@@ -52,7 +52,10 @@ def test_delay_rate_stream_equals_batch(spark, scratch, sf001):
     flights = spark.read.parquet(sf001 + "/flights.parquet")
     a, b = flights.randomSplit([0.5, 0.5], seed=3)
     drop_file(a, land, "1")
-    stream = lambda: spark.readStream.schema(FLIGHT_SCHEMA).parquet(land + "/*")
+
+    def stream():
+        return spark.readStream.schema(FLIGHT_SCHEMA).parquet(land + "/*")
+
     batches.run_batches(stream(), f"{scratch}/p", f"{scratch}/c", fs.delay_partials)
     drop_file(b, land, "2")
     batches.run_batches(stream(), f"{scratch}/p", f"{scratch}/c", fs.delay_partials)
@@ -88,7 +91,10 @@ def test_trending_stream_counts_late_posts_and_restarts(spark, scratch):
     early = posts_file(spark, [(1, 100, "#a #b"), (2, 101, "#a")])
     late = posts_file(spark, [(3, 0, "#late"), (4, 102, "#b #b")])
     drop_file(early, land, "1")
-    stream = lambda: spark.readStream.schema(POSTS_SCHEMA).parquet(land + "/*")
+
+    def stream():
+        return spark.readStream.schema(POSTS_SCHEMA).parquet(land + "/*")
+
     ps.stream_tag_panes(stream(), f"{work}/panes", f"{work}/ckpt")
     drop_file(late, land, "2")
     ps.stream_tag_panes(stream(), f"{work}/panes", f"{work}/ckpt")
