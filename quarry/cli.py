@@ -3,15 +3,18 @@
 Run with ``spark-submit`` (or ``python -m quarry`` for a local session)::
 
     python -m quarry list
-    python -m quarry run delay_rate_by_origin --tables /data/tables --threshold 60 --out /data/out/rates
+    python -m quarry run delay_rate_by_origin --tables /data/tables --threshold 60 --result /data/out/rates
     python -m quarry run keyword_posts --tables /data/tables --keywords spark,data --show 20
     python -m quarry word-count /data/books /data/out/word-counts
     python -m quarry count-matching /data/books --needle val
     python -m quarry delay-rate /data/flights-csv --threshold 50 --out /data/out/rates
 
 ``run`` executes a named job over a folder of parquet tables (``<name>.parquet``
-each) and writes the result as parquet to ``--out``, a folder that must not
-exist yet, or prints the first ``--show`` rows. The other commands read raw
+each) and writes the result as parquet to ``--result``, a folder that must
+not exist yet, or prints the first ``--show`` rows. Job parameters such as
+``--threshold``, ``--keywords`` (comma-separated), ``--needle``, ``--k``,
+``--n``/``--seed`` or ``--iterations`` go to the jobs that take them; ``--out``
+names the folder a writing job (loads, exports) writes to. The other commands read raw
 files: text files for the word and line jobs, header CSV flight extracts for
 the delay rate.
 
@@ -29,7 +32,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import flights, loads, menu, models, people, text, trends
+from quarry.plans import extracts, flights, loads, menu, models, people, text, trends
 from quarry.sources.csv import read_csv
 from quarry.sources.files import read_text_files
 from quarry.sources.tables import FLIGHT_SCHEMA
@@ -54,6 +57,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "monthly_delay_means": flights.monthly_delay_means_job,
     "cancellation_code_counts": flights.cancellation_code_counts_job,
     "approx_delay_median_by_origin": flights.approx_delay_median_by_origin_job,
+    "delay_rate_by_origin_from_extracts": extracts.delay_rate_by_origin_from_extracts_job,
+    "delay_rate_ranked_from_extracts": extracts.delay_rate_ranked_from_extracts_job,
     "load_flight_lines_declared": loads.load_flight_lines_declared_job,
     "pick_flight_fields": loads.pick_flight_fields_job,
     "flight_lines_stream_load": flight_streams.flight_lines_stream_load_job,
@@ -188,8 +193,8 @@ def main(argv: list[str] | None = None) -> int:
         lines = read_text_files(spark, args.input)
         print(text.matching_line_count(lines, args.needle).first()["lines"])
     elif args.command == "delay-rate":
-        extracts = read_csv(spark, args.input, header=True, schema=FLIGHT_SCHEMA)
-        emit(flights.delay_rate_by_origin(extracts, args.threshold), args.out, None)
+        rows = read_csv(spark, args.input, header=True, schema=FLIGHT_SCHEMA)
+        emit(flights.delay_rate_by_origin(rows, args.threshold), args.out, None)
     return 0
 
 
