@@ -75,12 +75,12 @@ def trending_tags_job(spark: SparkSession, folder: str, length: int = 60, time_c
     return _deliver(spark, ranking, f"{work}/ranking")
 
 
-def trending_tags_60s_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trending_tags_job(spark, folder, 60)
+def trending_tags_60s_job(spark: SparkSession, folder: str, keywords: Sequence[str] = ()) -> DataFrame:
+    return trending_tags_job(spark, folder, 60, keywords=keywords)
 
 
-def trending_tags_10s_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trending_tags_job(spark, folder, 10)
+def trending_tags_10s_job(spark: SparkSession, folder: str, keywords: Sequence[str] = ()) -> DataFrame:
+    return trending_tags_job(spark, folder, 10, keywords=keywords)
 
 
 def trending_tags_by_arrival_job(spark: SparkSession, folder: str) -> DataFrame:
