@@ -63,7 +63,11 @@ def tag_panes(posts: DataFrame, time_column: str = "created_at", slide: int = SL
 
 
 def window_tag_counts(panes: DataFrame, length: int, slide: int = SLIDE_SECONDS) -> DataFrame:
-    """Occurrences per (window, tag) from pane counts; ``window_start`` in epoch seconds."""
+    """Occurrences per (window, tag) from pane counts; ``window_start`` in epoch seconds.
+
+    ``panes`` may hold several rows for one (pane, tag), such as the partials
+    of several stream batches: their counts add up.
+    """
     return (
         expand_panes(panes, length, slide)
         .groupBy("window_start", "tag")

@@ -45,20 +45,26 @@ def stream_tag_panes(posts: DataFrame, out: str, checkpoint: str, time_column: s
     )
 
 
+def pane_partials(spark: SparkSession, out: str) -> DataFrame:
+    """The (pane, tag, count) rows of all batches written so far.
+
+    A pane late posts fell into has rows from several batches. Window counts
+    and tag totals sum counts anyway, so they take these rows as they are and
+    skip a shuffle that would first merge each pane.
+    """
+    return read_batches(spark, out, PANES_SCHEMA)
+
+
 def pane_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Pane counts summed over all batches written so far."""
-    return (
-        read_batches(spark, out, PANES_SCHEMA)
-        .groupBy("pane", "tag")
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )
+    """Pane counts summed over all batches written so far, one row per (pane, tag)."""
+    return pane_partials(spark, out).groupBy("pane", "tag").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def _panes_from_table(spark: SparkSession, folder: str, work: str, time_column: str,
                       keywords: Sequence[str] = ()) -> DataFrame:
     posts = stream_table(spark, table_path(folder, "posts"), POSTS_SCHEMA)
     stream_tag_panes(posts, f"{work}/panes", f"{work}/checkpoint", time_column, keywords)
-    return pane_counts(spark, f"{work}/panes")
+    return pane_partials(spark, f"{work}/panes")
 
 
 def _deliver(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
