@@ -94,8 +94,16 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Count words, write them as ``(word,count)`` lines to ``out``, and return the counts."""
-    counts = word_count(_lines(spark, folder))
+    """Count words, write them as ``(word,count)`` lines to ``out``, and return the counts.
+
+    The counts are computed once: they are stored as parquet in a fresh
+    shared folder, the text lines are written from that copy, and the
+    returned DataFrame reads it too, so neither the text nor the caller's
+    use of the result repeats the scan and aggregate.
+    """
+    stored = fresh_folder(spark, "word_counts")
+    word_count(_lines(spark, folder)).write.mode("errorifexists").parquet(stored)
+    counts = spark.read.parquet(stored)
     write_word_counts(counts, out or fresh_folder(spark, "word_count"))
     return counts
 
