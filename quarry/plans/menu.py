@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import rows_at_group_max
 from quarry.plans.loads import MENU_ROWS_SQL
 from quarry.sources.lines import load_menu_lines
 from quarry.sources.tables import read_table
@@ -33,22 +34,10 @@ def category_leaders(items: DataFrame) -> DataFrame:
     """Every row at its category's maximum measure, with the category's Max and Average.
 
     The per-category aggregate (partial, then final) is joined back to the rows
-    on (category, measure = Max), which keeps all ties and repeats. The join is
-    keyed on both columns, so one very large category still spreads over many
-    tasks, and adaptive execution turns it into a broadcast join when the
-    aggregate proves small at run time.
+    on (category, measure = Max), which keeps all ties and repeats.
     """
-    rows = items.alias("rows")
-    stats = (
-        items.groupBy("Category")
-        .agg(F.max("measure").alias("Max"), F.avg("measure").alias("Average"))
-        .alias("stats")
-    )
-    return rows.join(
-        stats,
-        (F.col("rows.Category") == F.col("stats.Category")) & (F.col("rows.measure") == F.col("stats.Max")),
-        "inner",
-    ).select("rows.Category", "rows.SubCategory", "stats.Max", "stats.Average")
+    leaders = rows_at_group_max(items, "Category", "measure", F.avg("measure").alias("Average"))
+    return leaders.select("Category", "SubCategory", "Max", "Average")
 
 
 def menu_category_leaders_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.functions.numbers import DECIMAL_TEXT
+from quarry.functions.numbers import DECIMAL_TEXT, WHOLE_TEXT
 from quarry.functions.text import jvm_split, jvm_trim, split_all, strip_one_cr
-from quarry.sources.tables import FLIGHT_COLUMNS, FLIGHT_HEADER
+from quarry.sources.tables import FLIGHT_COLUMNS, FLIGHT_HEADER, FLIGHT_SCHEMA
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"
@@ -92,8 +93,92 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def _fields(arr: Column, names: list[str]) -> list[Column]:
-    return [F.get(arr, i).alias(n) for i, n in enumerate(names)]
+# Type names of a declared ``name:type,name:type`` schema and the column type each
+# gives; names are case-sensitive and any other name is text.
+TYPE_NAMES = {
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "long": T.LongType(),
+    "float": T.FloatType(),
+    "byte": T.ByteType(),
+    "string": T.StringType(),
+    "date": T.TimestampType(),
+    "timestamp": T.StringType(),
+    "uuid": T.StringType(),
+    "decimal": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "counter": T.IntegerType(),
+    "bigint": T.IntegerType(),
+    "text": T.StringType(),
+    "ascii": T.StringType(),
+    "varchar": T.StringType(),
+    "varint": T.IntegerType(),
+}
+
+_WHOLE_TYPES = (T.ByteType, T.IntegerType, T.LongType)
+_DECIMAL_TYPES = (T.FloatType, T.DoubleType)
+
+
+def declared_schema(spec: str) -> T.StructType:
+    """A schema from ``name:type,name:type`` text; every field is nullable.
+
+    Type names follow ``TYPE_NAMES``; a name not listed there is text.
+    """
+    fields = []
+    for part in spec.split(","):
+        name, _, type_name = part.partition(":")
+        fields.append(T.StructField(name.strip(), TYPE_NAMES.get(type_name.strip(), T.StringType()), True))
+    return T.StructType(fields)
+
+
+def _typed_field(text: Column, dtype: T.DataType, int_na: int | None) -> tuple[Column, Column]:
+    """The field converted to ``dtype`` and whether the text was readable as that type."""
+    if isinstance(dtype, _WHOLE_TYPES):
+        value = F.when(text.rlike(WHOLE_TEXT), text.try_cast(dtype))
+        if int_na is not None:
+            value = F.when(text == "NA", F.lit(int_na).cast(dtype)).otherwise(value)
+        return value, value.isNotNull()
+    if isinstance(dtype, _DECIMAL_TYPES):
+        value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
+        return value, value.isNotNull()
+    if isinstance(dtype, T.BooleanType):
+        word = F.lower(F.trim(text))
+        value = F.when(word == "true", F.lit(True)).when(word == "false", F.lit(False))
+        return value, value.isNotNull()
+    if isinstance(dtype, (T.TimestampType, T.DateType)):
+        value = F.trim(text).try_cast(dtype)
+        return value, value.isNotNull()
+    return text.cast(dtype), F.lit(True)
+
+
+def load_typed(lines: DataFrame, schema: T.StructType | str, int_na: int | None = None,
+               sep: str = ",", text: Column | str = "value") -> LineLoad:
+    """Lines split on every ``sep`` into rows of a declared schema, by field position.
+
+    Quotes carry no meaning and empty fields count, trailing ones included. A
+    line must have exactly one field per schema field, and each field must
+    read as its type: whole numbers within the type's range, decimal numbers,
+    ``true``/``false``, or a timestamp, with white space around them allowed.
+    Text fields are kept as they are. With ``int_na``, an integer field holding
+    ``NA`` takes that value instead. Lines that do not fit are rejected with
+    the reason. ``text`` is what gets split (the raw ``value`` by default, or a
+    cleaned form of it); rejected lines keep the raw ``value``. Headers and
+    blank lines are the caller's to remove first.
+    """
+    if isinstance(schema, str):
+        schema = declared_schema(schema)
+    names = [f.name for f in schema.fields]
+    body = lines.withColumn("_f", split_all(text, sep))
+    n = F.size("_f")
+    converted = [_typed_field(F.get(F.col("_f"), i), f.dataType, int_na) for i, f in enumerate(schema.fields)]
+    problem = F.when(n != len(names), F.format_string(f"expected {len(names)} fields, found %d", n))
+    for (_, ok), name in zip(converted, names):
+        problem = problem.when(~ok, F.lit(f"field {name} does not read as its type"))
+    parsed = body.select(
+        "file", "line_no", "value", problem.alias("problem"),
+        *[value.alias(name) for (value, _), name in zip(converted, names)],
+    )
+    return LineLoad(parsed, names)
 
 
 def _extract_lines(lines: DataFrame) -> DataFrame:
@@ -111,13 +196,7 @@ def load_flight_lines(lines: DataFrame) -> LineLoad:
     together). Fields are split on every comma, quotes carry no meaning and
     empty fields count, trailing ones included; a line must have exactly 29.
     """
-    body = _extract_lines(lines).withColumn("_f", split_all("_text", ","))
-    n = F.size("_f")
-    problem = F.when(n != len(FLIGHT_COLUMNS), F.format_string("expected 29 fields, found %d", n))
-    parsed = body.select(
-        "file", "line_no", "value", problem.alias("problem"), *_fields(F.col("_f"), FLIGHT_COLUMNS)
-    )
-    return LineLoad(parsed, list(FLIGHT_COLUMNS))
+    return load_typed(_extract_lines(lines), FLIGHT_SCHEMA, text="_text")
 
 
 # Zero-based positions of the departure delay, origin and cancellation fields.
@@ -143,6 +222,13 @@ def pick_flight_fields(lines: DataFrame) -> LineLoad:
     return LineLoad(parsed, list(PICKED_FIELDS))
 
 
+# Menu columns are named by their 1-based field position: 1 to 3 are text, 4 to 24 numbers.
+MENU_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in MENU_TEXT_COLUMNS]
+    + [T.StructField(c, T.DoubleType(), True) for c in MENU_NUMBER_COLUMNS]
+)
+
+
 def load_menu_lines(lines: DataFrame) -> LineLoad:
     """Menu CSV lines into 3 text and 21 numeric columns named by field position.
 
@@ -152,26 +238,8 @@ def load_menu_lines(lines: DataFrame) -> LineLoad:
     every comma and must have exactly 24 fields whose fields 4 to 24 all read
     as decimal numbers.
     """
-    body = lines.where((F.col("line_no") != 1) & (F.col("value") != "")).withColumn(
-        "_f", split_all(F.replace(F.col("value"), F.lit(", "), F.lit("- ")), ",")
-    )
-    n = F.size("_f")
-    numbers = F.slice("_f", 4, len(MENU_NUMBER_COLUMNS))
-    problem = F.when(n != 24, F.format_string("expected 24 fields, found %d", n)).when(
-        ~F.forall(numbers, lambda x: x.rlike(DECIMAL_TEXT)), F.lit("field 4 to 24 is not a number")
-    )
-    parsed = body.select(
-        "file",
-        "line_no",
-        "value",
-        problem.alias("problem"),
-        *[F.get(F.col("_f"), i).alias(c) for i, c in enumerate(MENU_TEXT_COLUMNS)],
-        *[
-            F.get(F.col("_f"), i + 3).try_cast("double").alias(c)
-            for i, c in enumerate(MENU_NUMBER_COLUMNS)
-        ],
-    )
-    return LineLoad(parsed, MENU_TEXT_COLUMNS + MENU_NUMBER_COLUMNS)
+    body = lines.where((F.col("line_no") != 1) & (F.col("value") != ""))
+    return load_typed(body, MENU_SCHEMA, text=F.replace(F.col("value"), F.lit(", "), F.lit("- ")))
 
 
 def load_contacts(lines: DataFrame) -> LineLoad:
