@@ -33,6 +33,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import extracts, flights, loads, menu, models, people, text, trends
+from quarry.session import apply_scale_settings
 from quarry.sources.csv import read_csv
 from quarry.sources.files import read_text_files
 from quarry.sources.tables import FLIGHT_SCHEMA
@@ -137,7 +138,9 @@ def emit(df: DataFrame, out: str | None, show: int | None) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("quarry").getOrCreate()
+    spark = SparkSession.builder.appName("quarry").getOrCreate()
+    apply_scale_settings(spark)
+    return spark
 
 
 def _parser() -> argparse.ArgumentParser:

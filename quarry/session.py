@@ -41,3 +41,36 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+# Settings for large inputs, applied by the command-line runner where the
+# submitter left them unset. Adaptive execution re-plans from real sizes: it
+# coalesces small shuffle partitions, splits skewed join partitions, and turns
+# joins whose built side proves small into broadcast joins.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Fill in ``SCALE_SETTINGS`` and a shuffle width for the cluster, keeping explicit settings.
+
+    The shuffle starts at four partitions per task slot (at least 200), so that
+    a large shuffle is cut into pieces that fit in executor memory; adaptive
+    execution coalesces the pieces that turn out small.
+    """
+    for key, value in SCALE_SETTINGS.items():
+        if not _explicit(spark, key):
+            spark.conf.set(key, value)
+    if not _explicit(spark, "spark.sql.shuffle.partitions"):
+        slots = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(200, 4 * slots)))
+
+
+def _explicit(spark: SparkSession, key: str) -> bool:
+    """Whether ``key`` was given to the application (``spark-submit --conf`` or the builder)."""
+    return spark.sparkContext.getConf().contains(key)

@@ -55,3 +55,11 @@ def test_jobs_list_their_parameters():
     assert cli.job_parameters(cli.JOBS["keyword_posts"]) == ["keywords"]
     assert cli.job_parameters(cli.JOBS["top_words"]) == ["k"]
     assert text.matching_line_count_job in cli.JOBS.values()
+
+
+def test_scale_settings_keep_explicit_ones(spark):
+    from quarry.session import apply_scale_settings
+
+    apply_scale_settings(spark)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
