@@ -38,3 +38,8 @@ def sf001():
 def scratch(spark):
     """A fresh folder under the session's shared folder."""
     return tempfile.mkdtemp(prefix="case-", dir=spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.fixture(scope="session")
+def sf0001():
+    return data_dir("sf0.001")
