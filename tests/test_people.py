@@ -17,6 +17,7 @@ def test_average_age_known_answer(spark):
 
 
 def test_joins_keep_unmatched_sides(spark):
+    # Names and counts made up for the test.
     contacts = spark.createDataFrame(
         [(" abe",), ("Abe",), ("abby",), ("apple",), ("",)], "firstName string"
     )
