@@ -9,18 +9,30 @@ and state never has to fit in executor memory.
 Exactly once: the stream checkpoint records which files each batch read, and
 a batch folder whose write finished (``_SUCCESS``) is skipped when a restart
 replays that batch, so no batch is counted twice and none is lost.
+
+A long-running feed writes a folder per batch. ``compact_batches`` folds the
+finished batches into one table under ``<out>.compacted/upto=<id>``, and
+``read_batches`` then reads that table plus only the batches after it, so
+reading the current result does not grow with the age of the stream. Older
+folders are left in place; compaction never deletes anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BatchTransform = Callable[[DataFrame], DataFrame]
 
+# Folder names: one per stream batch, and one per compaction up to a batch.
+BATCH_PREFIX = "batch_id="
+COMPACT_PREFIX = "upto="
+
 
 def watch_path(path: str) -> str:
     """A path the file-stream source can watch.
@@ -53,31 +65,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def batch_writer(out: str, transform: BatchTransform) -> Callable[[DataFrame, int], None]:
+@dataclass
+class Compaction:
+    """How a stream's partials fold together: rows summed per ``keys`` every ``every`` batches."""
+
+    schema: T.StructType
+    keys: Sequence[str]
+    sums: Sequence[str]
+    every: int = 500
+
+
+def batch_writer(out: str, transform: BatchTransform,
+                 compaction: Compaction | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``transform(batch)`` to ``<out>/batch_id=<id>``.
 
     A batch whose folder already holds a finished write is skipped; an
-    unfinished one (a crash mid-write) is written again in full.
+    unfinished one (a crash mid-write) is written again in full. With
+    ``compaction``, every ``compaction.every``-th batch also folds the
+    finished batches together (see ``compact_batches``).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/batch_id={batch_id}"
+        target = f"{out}/{BATCH_PREFIX}{batch_id}"
         spark = batch.sparkSession
-        if _exists(spark, f"{target}/_SUCCESS"):
-            return
-        transform(batch).write.mode("overwrite").parquet(target)
+        if not _exists(spark, f"{target}/_SUCCESS"):
+            transform(batch).write.mode("overwrite").parquet(target)
+        if compaction and (batch_id + 1) % compaction.every == 0:
+            compact_batches(spark, out, compaction.schema, compaction.keys, compaction.sums)
 
     return write
 
 
 def run_batches(stream: DataFrame, out: str, checkpoint: str, transform: BatchTransform,
-                trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                trigger: dict | None = None, name: str | None = None,
+                compaction: Compaction | None = None) -> StreamingQuery:
     """Start a stream writing per-batch outputs; by default process what is there, then stop.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; give
     ``{"processingTime": "2 seconds"}`` to keep running on arriving files.
     """
-    writer = stream.writeStream.foreachBatch(batch_writer(out, transform)).option(
+    writer = stream.writeStream.foreachBatch(batch_writer(out, transform, compaction)).option(
         "checkpointLocation", checkpoint
     )
     if name:
@@ -88,8 +115,74 @@ def run_batches(stream: DataFrame, out: str, checkpoint: str, transform: BatchTr
     return query
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _finished(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<prefix><n>`` of ``folder`` whose write finished."""
+    if not _exists(spark, folder):
+        return []
+    path, fs = _fs_path(spark, folder)
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if _exists(spark, f"{folder}/{name}/_SUCCESS"):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def compacted_folder(out: str) -> str:
+    return f"{out.rstrip('/')}.compacted"
+
+
+def _latest_compaction(spark: SparkSession, out: str) -> int | None:
+    done = _finished(spark, compacted_folder(out), COMPACT_PREFIX)
+    return done[-1] if done else None
+
+
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """All per-batch outputs written so far (an empty table before the first batch)."""
-    if not _exists(spark, out):
+    """All finished per-batch outputs so far (an empty table before the first batch).
+
+    Only batch folders whose write finished are read, so a batch being
+    written at the same time is never half counted. After a compaction, the
+    compacted table stands for every batch up to it and only later batches
+    are read.
+    """
+    upto = _latest_compaction(spark, out)
+    later = [b for b in _finished(spark, out, BATCH_PREFIX) if upto is None or b > upto]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{compacted_folder(out)}/{COMPACT_PREFIX}{upto}"))
+    if later:
+        parts.append(spark.read.schema(schema).parquet(*[f"{out}/{BATCH_PREFIX}{b}" for b in later]))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out)
+    result = parts[0].select(*schema.fieldNames())
+    for part in parts[1:]:
+        result = result.unionByName(part.select(*schema.fieldNames()))
+    return result
+
+
+def compact_batches(spark: SparkSession, out: str, schema: T.StructType, keys: Sequence[str],
+                    sums: Sequence[str]) -> int | None:
+    """Fold every finished batch into ``<out>.compacted/upto=<last batch>``; returns that batch id.
+
+    The rows are summed per ``keys`` over the previous compaction and the
+    batches after it, so a compaction reads each batch once over the life of
+    the stream. A compaction that did not finish is written again in full the
+    next time; a finished one is never touched.
+    """
+    finished = _finished(spark, out, BATCH_PREFIX)
+    previous = _latest_compaction(spark, out)
+    if not finished or (previous is not None and finished[-1] <= previous):
+        return previous
+    upto = finished[-1]
+    rows = read_batches(spark, out, schema)
+    totals = rows.groupBy(*keys).agg(*[F.sum(c).cast(schema[c].dataType).alias(c) for c in sums])
+    target = f"{compacted_folder(out)}/{COMPACT_PREFIX}{upto}"
+    totals.select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
+    return upto

@@ -17,7 +17,7 @@ from quarry.plans.flights import known, late_flag, not_cancelled
 from quarry.session import fresh_folder, table_path
 from quarry.sources import lines as L
 from quarry.sources.tables import FLIGHT_COLUMNS, FLIGHT_SCHEMA, LINES_SCHEMA
-from quarry.streaming.batches import read_batches, run_batches, stream_table
+from quarry.streaming.batches import Compaction, read_batches, run_batches, stream_table
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -28,6 +28,10 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
+# Delay partials fold together by origin, summing late and known flights.
+COMPACTION = Compaction(PARTIAL_SCHEMA, ["Origin"], ["late", "known"])
+
+
 def stream_flight_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Load arriving extract lines into ``out`` (partitioned by outcome) with the file sink."""
     load = L.load_flight_lines(lines)
@@ -82,5 +86,5 @@ def current_delay_rates(spark: SparkSession, out: str, threshold: float = 50) ->
 def delay_rate_by_origin_stream_job(spark: SparkSession, folder: str, threshold: float = 50) -> DataFrame:
     work = fresh_folder(spark, "delay_rate_stream")
     flights = stream_table(spark, table_path(folder, "flights"), FLIGHT_SCHEMA)
-    run_batches(flights, f"{work}/partials", f"{work}/checkpoint", delay_partials)
+    run_batches(flights, f"{work}/partials", f"{work}/checkpoint", delay_partials, compaction=COMPACTION)
     return current_delay_rates(spark, f"{work}/partials", threshold)

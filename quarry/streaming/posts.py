@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from quarry.plans import trends
 from quarry.session import fresh_folder, table_path
 from quarry.sources.tables import POSTS_SCHEMA
-from quarry.streaming.batches import read_batches, run_batches, stream_table
+from quarry.streaming.batches import Compaction, read_batches, run_batches, stream_table
 
 PANES_SCHEMA = T.StructType(
     [
@@ -33,6 +33,10 @@ PANES_SCHEMA = T.StructType(
 )
 
 
+# Pane partials fold together by (pane, tag), summing counts.
+COMPACTION = Compaction(PANES_SCHEMA, ["pane", "tag"], ["count"])
+
+
 def stream_tag_panes(posts: DataFrame, out: str, checkpoint: str, time_column: str = "created_at",
                      keywords: Sequence[str] = (), trigger: dict | None = None):
     """Run the stream that writes per-batch (pane, tag, count) rows to ``out``."""
@@ -42,6 +46,7 @@ def stream_tag_panes(posts: DataFrame, out: str, checkpoint: str, time_column: s
         checkpoint,
         lambda batch: trends.tag_panes(batch, time_column, trends.SLIDE_SECONDS, keywords),
         trigger,
+        compaction=COMPACTION,
     )
 
 

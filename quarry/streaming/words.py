@@ -13,13 +13,17 @@ from pyspark.sql import types as T
 from quarry.plans.text import word_count
 from quarry.session import fresh_folder, table_path
 from quarry.sources.tables import LINES_SCHEMA
-from quarry.streaming.batches import read_batches, run_batches, stream_table
+from quarry.streaming.batches import Compaction, read_batches, run_batches, stream_table
 
 PARTIAL_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
+# Word partials fold together by word, summing counts.
+COMPACTION = Compaction(PARTIAL_SCHEMA, ["word"], ["count"])
+
+
 def stream_word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    return run_batches(lines, out, checkpoint, word_count, trigger)
+    return run_batches(lines, out, checkpoint, word_count, trigger, compaction=COMPACTION)
 
 
 def current_word_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -123,3 +123,32 @@ def test_watermark_drops_posts_later_than_allowed(spark, scratch):
     counts = spark.read.parquet(out)
     assert counts.where(F.col("tag") == "#old").count() == 0
     assert counts.where(F.col("tag") == "#a").count() > 0
+
+
+def test_compaction_keeps_totals_and_reads_only_later_batches(spark, scratch):
+    out = f"{scratch}/partials"
+    write = batches.batch_writer(out, lambda df: df)
+    schema = words.PARTIAL_SCHEMA
+    for i, rows in enumerate([[("x", 1), ("y", 2)], [("x", 3)], [("z", 1), ("x", 1)]]):
+        write(spark.createDataFrame(rows, schema), i)
+    assert batches.compact_batches(spark, out, schema, ["word"], ["count"]) == 2
+    write(spark.createDataFrame([("y", 5)], schema), 3)
+    # A batch still being written has no _SUCCESS and is not read.
+    spark.createDataFrame([("x", 100)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=4")
+    got = {r["word"]: r["count"] for r in words.current_word_counts(spark, out).collect()}
+    assert got == {"x": 5, "y": 7, "z": 1}
+    assert batches.compact_batches(spark, out, schema, ["word"], ["count"]) == 3
+    assert batches.compact_batches(spark, out, schema, ["word"], ["count"]) == 3
+    compacted = spark.read.parquet(batches.compacted_folder(out) + "/upto=3")
+    assert {r["word"]: r["count"] for r in compacted.collect()} == {"x": 5, "y": 7, "z": 1}
+
+
+def test_writer_compacts_every_n_batches(spark, scratch):
+    out = f"{scratch}/partials"
+    schema = words.PARTIAL_SCHEMA
+    write = batches.batch_writer(out, lambda df: df, batches.Compaction(schema, ["word"], ["count"], every=2))
+    for i in range(3):
+        write(spark.createDataFrame([("w", i + 1)], schema), i)
+    assert batches._latest_compaction(spark, out) == 1
+    assert words.current_word_counts(spark, out).collect()[0]["count"] == 6
