@@ -63,3 +63,12 @@ def test_scale_settings_keep_explicit_ones(spark):
     apply_scale_settings(spark)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def test_lines_are_numbered_where_read(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    _write(scratch, "a.txt", ["x", "y"])
+    df = read_text_files(spark, scratch)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
