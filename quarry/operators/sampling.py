@@ -5,7 +5,9 @@ rows uniformly with replacement without numbering the whole table in one
 task, rows are addressed by (scan partition, position in partition):
 
 1. One pass counts rows per scan partition; a small table of per-partition
-   offsets follows (one row per partition).
+   offsets follows (one row per partition). It is written to a fresh folder
+   under the session's shared folder, so the final plan reads it instead of
+   counting again.
 2. ``n`` draws are generated by Spark as ``xxhash64(seed, draw) mod N``.
 3. Each draw finds its partition through an equi-join on fixed-size index
    blocks (never a range or nested-loop join), then picks its row by an
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import fresh_folder
+
 # Draws at most this many rows are broadcast to the scan; more are joined by shuffle.
 BROADCAST_DRAWS = 1_000_000
 # Width of the index blocks used to route draws to partitions.
@@ -38,12 +42,14 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
         mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
     )
     counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
+    stored = fresh_folder(spark, "sample_offsets")
+    counts.select(
         "_part",
         "_rows",
         (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_start"),
-    )
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    ).write.mode("errorifexists").parquet(stored)
+    offsets = spark.read.parquet(stored)
+    total = offsets.agg(F.sum("_rows")).first()[0] or 0
     if n <= 0 or total == 0:
         return df.limit(0)
 
