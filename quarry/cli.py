@@ -14,7 +14,9 @@ each) and writes the result as parquet to ``--result``, a folder that must
 not exist yet, or prints the first ``--show`` rows. Job parameters such as
 ``--threshold``, ``--keywords`` (comma-separated), ``--needle``, ``--k``,
 ``--n``/``--seed`` or ``--iterations`` go to the jobs that take them; ``--out``
-names the folder a writing job (loads, exports) writes to. The other commands read raw
+names the folder a writing job (loads, exports) writes to. ``--explain`` prints
+the formatted physical plan of the result instead of running it (a job that
+writes a table still writes it, since its result reads that table). The other commands read raw
 files: text files for the word and line jobs, header CSV flight extracts for
 the delay rate.
 
@@ -129,9 +131,11 @@ def job_parameters(job: Callable[..., DataFrame]) -> list[str]:
     return [p for p in inspect.signature(job).parameters if p in PARAMETERS]
 
 
-def emit(df: DataFrame, out: str | None, show: int | None) -> None:
-    """Write ``df`` as parquet to ``out`` (which must not exist) or print its first rows."""
-    if out:
+def emit(df: DataFrame, out: str | None, show: int | None, explain: bool = False) -> None:
+    """Print the plan, write ``df`` as parquet to ``out`` (which must not exist), or print its first rows."""
+    if explain:
+        df.explain("formatted")
+    elif out:
         df.write.mode("errorifexists").parquet(out)
     else:
         df.show(show or 20, truncate=False)
@@ -154,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--result", help="folder for the result as parquet (must not exist)")
     run.add_argument("--show", type=int, help="print this many result rows instead of writing")
+    run.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     for name in PARAMETERS:
         run.add_argument(f"--{name}", help=f"job parameter {name}, where the job takes it")
 
@@ -188,7 +193,7 @@ def main(argv: list[str] | None = None) -> int:
             for p in job_parameters(job)
             if getattr(args, p) is not None
         }
-        emit(job(spark, args.tables, **kwargs), args.result, args.show)
+        emit(job(spark, args.tables, **kwargs), args.result, args.show, args.explain)
     elif args.command == "word-count":
         counts = text.word_count(read_text_files(spark, args.input))
         text.write_word_counts(counts, args.output)

@@ -20,12 +20,17 @@ def read_csv(
     header: bool = True,
     schema: T.StructType | None = None,
     recursive: bool = False,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read CSV files: header line per file, inferred types unless ``schema``, malformed rows dropped.
 
     Type inference costs one extra pass over the files; give ``schema`` for
-    large inputs whose layout is known. ``recursive`` reads every file below
-    ``path`` without turning sub-folder names into columns.
+    large inputs whose layout is known. ``sampling_ratio`` below 1 infers
+    from that share of the rows only, which makes the extra pass cheaper, but
+    a rare value the sample missed (text in a column inferred as numbers) then
+    makes its row malformed, and the row is dropped; keep 1 when every row
+    must survive. ``recursive`` reads every file below ``path`` without
+    turning sub-folder names into columns.
     """
     spark.conf.set(CSV_PRUNING_SETTING, "false")
     reader = spark.read.option("header", header).option("mode", "DROPMALFORMED")
@@ -34,5 +39,5 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
     return reader.csv(path)
