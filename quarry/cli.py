@@ -96,6 +96,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "trending_tags_60s": post_streams.trending_tags_60s_job,
     "trending_tags_10s": post_streams.trending_tags_10s_job,
     "trending_tags_by_arrival": post_streams.trending_tags_by_arrival_job,
+    "trending_tags_live": post_streams.trending_tags_live_job,
     "tag_window_totals": post_streams.tag_window_totals_job,
     "tag_counts_running": post_streams.tag_counts_running_job,
     "tag_window_counts_watermarked": post_streams.tag_window_counts_watermarked_job,

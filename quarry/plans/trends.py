@@ -173,6 +173,12 @@ TRENDING_TAGS_60S_SQL = _trending_sql(60)
 TRENDING_TAGS_10S_SQL = _trending_sql(10)
 TRENDING_TAGS_BY_ARRIVAL_SQL = _trending_sql(60, "received_at")
 
+# Rankings of the windows a watermark one minute behind the newest post has closed.
+TRENDING_TAGS_LIVE_SQL = f"""
+SELECT * FROM ({_trending_sql(60)})
+WHERE window_end <= (SELECT max(created_at) FROM posts) - INTERVAL 1 MINUTE
+"""
+
 TAG_WINDOW_TOTALS_SQL = " UNION ALL ".join(
     f"""(SELECT CAST({n} AS INTEGER) AS window_seconds, to_timestamp(ws) AS window_start,
        to_timestamp(ws + {n}) AS window_end, count(*) AS distinct_tags,

@@ -24,6 +24,16 @@ from quarry.session import fresh_folder, table_path
 from quarry.sources.tables import POSTS_SCHEMA
 from quarry.streaming.batches import Compaction, read_batches, run_batches, stream_table
 
+RANKING_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
 PANES_SCHEMA = T.StructType(
     [
         T.StructField("pane", T.LongType()),
@@ -115,18 +125,52 @@ def tag_counts_running_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermarked_window_counts(posts: DataFrame, lateness: str = "1 minute", length: str = "60 seconds",
-                              slide: str = "2 seconds") -> DataFrame:
+                              slide: str = "2 seconds", time_column: str = "created_at") -> DataFrame:
     """Per-window tag counts that drop posts later than ``lateness`` behind the newest post."""
-    tags = posts.withWatermark("created_at", lateness).select(
-        "created_at", F.explode(trends.hashtags_in(F.col("text"))).alias("tag")
+    tags = posts.withWatermark(time_column, lateness).select(
+        time_column, F.explode(trends.hashtags_in(F.col("text"))).alias("tag")
     )
     return (
-        tags.groupBy(F.window("created_at", length, slide), "tag")
+        tags.groupBy(F.window(time_column, length, slide), "tag")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tag", "count")
     )
 
 
+def live_trending(posts: DataFrame, out: str, checkpoint: str, length: int = 60, lateness: str = "1 minute",
+                  k: int = 10, time_column: str = "created_at", trigger: dict | None = None):
+    """Rank each window's top ``k`` tags once, in the micro-batch where the watermark closes it.
+
+    The watermarked window count runs in append mode, so a window reaches the
+    batch function once, whole and final, after the watermark passes its end;
+    the batch ranks its windows and writes them exactly once under
+    ``<out>/batch_id=<id>``. Posts later than ``lateness`` are dropped, and
+    windows still open when the stream stops have no ranking yet. For a live
+    feed, give ``trigger={"processingTime": "2 seconds"}``.
+    """
+    counts = watermarked_window_counts(posts, lateness, f"{length} seconds",
+                                       f"{trends.SLIDE_SECONDS} seconds", time_column)
+
+    def rank(batch: DataFrame) -> DataFrame:
+        closed = batch.select(F.unix_seconds("window_start").alias("window_start"), "tag", "count")
+        return trends.trending(closed, length, k)
+
+    return run_batches(counts, out, checkpoint, rank, trigger)
+
+
+def live_rankings(spark: SparkSession, out: str) -> DataFrame:
+    """Every ranking written so far by ``live_trending``."""
+    return read_batches(spark, out, RANKING_SCHEMA)
+
+
+def trending_tags_live_job(spark: SparkSession, folder: str, lateness: str = "1 minute") -> DataFrame:
+    """Top ten tags per 60 s window, each ranked once when the watermark closes its window."""
+    work = fresh_folder(spark, "trending_tags_live")
+    posts = stream_table(spark, table_path(folder, "posts"), POSTS_SCHEMA)
+    live_trending(posts, f"{work}/rankings", f"{work}/checkpoint", 60, lateness)
+    return live_rankings(spark, f"{work}/rankings")
+
+
 def tag_window_counts_watermarked_job(spark: SparkSession, folder: str, lateness: str = "1 minute") -> DataFrame:
     """Watermarked window counts written by the exactly-once file sink; windows still open are not shown."""
     work = fresh_folder(spark, "tag_window_counts_watermarked")

@@ -152,3 +152,29 @@ def test_writer_compacts_every_n_batches(spark, scratch):
         write(spark.createDataFrame([("w", i + 1)], schema), i)
     assert batches._latest_compaction(spark, out) == 1
     assert words.current_word_counts(spark, out).collect()[0]["count"] == 6
+
+
+def test_live_trending_ranks_each_closed_window_once(spark, scratch):
+    land, out, ckpt = f"{scratch}/in", f"{scratch}/rank", f"{scratch}/ckpt"
+
+    def run():
+        ps.live_trending(spark.readStream.schema(POSTS_SCHEMA).parquet(land + "/*"), out, ckpt, 10, "1 minute")
+
+    first = posts_file(spark, [(1, 600, "#a #b"), (2, 601, "#a"), (3, 603, "#c")])
+    drop_file(first, land, "1")
+    run()
+    # The watermark is now 540 s after T0: windows ending at or before it are final, none has a post yet.
+    assert ps.live_rankings(spark, out).count() == 0
+    second = posts_file(spark, [(4, 0, "#old"), (5, 900, "#z")])
+    drop_file(second, land, "2")
+    run()
+    run()
+    got = ps.live_rankings(spark, out)
+    assert got.where(F.col("tag") == "#old").count() == 0
+    # Every window over the first posts closed once the watermark reached 840 s; each is ranked once.
+    kept = first.unionByName(second.where(F.col("post_id") == 5))
+    want = tr.trending(tr.window_tag_counts(tr.tag_panes(kept), 10), 10).where(
+        F.col("window_end") <= F.lit(T0 + dt.timedelta(seconds=840))
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
