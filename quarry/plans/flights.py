@@ -312,11 +312,21 @@ def missing_value_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return missing_value_audit(read_flights(spark, folder))
 
 
+# The typed table is stored in one folder per year and month, so jobs that
+# read a period only list and scan that period's files.
+TYPED_PARTITIONS = ["Year", "Month"]
+
+
 def typed_flight_delays_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the typed table to ``out`` (a fresh shared folder by default) and read it back."""
+    """Write the typed table to ``out`` (a fresh shared folder by default), partitioned by year
+    and month, and read it back with its columns in table order.
+
+    Rows whose year or month did not parse land in the default (null) partition.
+    """
     out = out or fresh_folder(spark, "typed_flight_delays")
-    typed_flight_delays(read_flights(spark, folder)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    typed = typed_flight_delays(read_flights(spark, folder))
+    typed.write.mode("errorifexists").partitionBy(*TYPED_PARTITIONS).parquet(out)
+    return spark.read.schema(typed.schema).parquet(out).select(*typed.columns)
 
 
 def cancelled_flights_job(spark: SparkSession, folder: str) -> DataFrame:

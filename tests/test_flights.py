@@ -122,3 +122,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = fl.delay_rate_by_origin_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<DepDelay:string,Origin:string,Cancelled:string>" in plan
     assert "PushedFilters: [IsNotNull(Cancelled), IsNotNull(DepDelay), Not(EqualTo(Cancelled,1))" in plan
+
+
+def test_typed_table_is_partitioned_by_year_and_month(spark, sf001, scratch):
+    out = scratch + "/typed"
+    typed = fl.typed_flight_delays_job(spark, sf001, out)
+    assert typed.columns[:2] == ["Year", "Month"] and dict(typed.dtypes)["Year"] == "int"
+    one_month = typed.where("Year = 2016 AND Month = 3")
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Year" in plan
+    assert one_month.count() == typed.where("Year = 2016 AND Month = 3").count() > 0
