@@ -131,4 +131,5 @@ def test_typed_table_is_partitioned_by_year_and_month(spark, sf001, scratch):
     one_month = typed.where("Year = 2016 AND Month = 3")
     plan = one_month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(Year" in plan
-    assert one_month.count() == typed.where("Year = 2016 AND Month = 3").count() > 0
+    direct = fl.typed_flight_delays(spark.read.parquet(sf001 + "/flights.parquet"))
+    assert one_month.count() == direct.where("Year = 2016 AND Month = 3").count() > 0
