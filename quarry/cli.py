@@ -7,7 +7,7 @@ Run with ``spark-submit`` (or ``python -m quarry`` for a local session)::
     python -m quarry run keyword_posts --tables /data/tables --keywords spark,data --show 20
     python -m quarry word-count /data/books /data/out/word-counts
     python -m quarry count-matching /data/books --needle val
-    python -m quarry delay-rate /data/flights-csv --threshold 50 --out /data/out/rates
+    python -m quarry delay-rate /data/flights-csv --rule arrived --threshold 50 --out /data/out/rates
 
 ``run`` executes a named job over a folder of parquet tables (``<name>.parquet``
 each) and writes the result as parquet to ``--result``, a folder that must
@@ -113,6 +113,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "word_count_stream": word_streams.word_count_stream_job,
 }
 
+# Delay-rate rules for header CSV extracts, by name.
+DELAY_RULES = {
+    "origin": flights.delay_rate_by_origin,
+    "arrived": flights.delay_rate_arrived,
+    "ranked": flights.delay_rate_ranked,
+}
+
 # Job parameters the command line can set, with how to read them.
 PARAMETERS: dict[str, Callable[[str], object]] = {
     "threshold": float,
@@ -173,7 +180,10 @@ def _parser() -> argparse.ArgumentParser:
 
     dr = sub.add_parser("delay-rate", help="late-departure percentage per origin from header CSV extracts")
     dr.add_argument("input", help="CSV files with the 29-column header, or a folder of them")
-    dr.add_argument("--threshold", type=float, default=50.0)
+    dr.add_argument("--rule", choices=sorted(DELAY_RULES), default="origin",
+                    help="origin: known departure delays; arrived: flights with an arrival delay; "
+                         "ranked: unparsable delays on time, sorted, with the origin count")
+    dr.add_argument("--threshold", type=float, help="default 50, or 70 for the ranked rule")
     dr.add_argument("--out", help="output folder as parquet (must not exist); prints when absent")
     return parser
 
@@ -203,7 +213,9 @@ def main(argv: list[str] | None = None) -> int:
         print(text.matching_line_count(lines, args.needle).first()["lines"])
     elif args.command == "delay-rate":
         rows = read_csv(spark, args.input, header=True, schema=FLIGHT_SCHEMA)
-        emit(flights.delay_rate_by_origin(rows, args.threshold), args.out, None)
+        rule = DELAY_RULES[args.rule]
+        rates = rule(rows) if args.threshold is None else rule(rows, args.threshold)
+        emit(rates, args.out, None)
     return 0
 
 

@@ -72,3 +72,16 @@ def test_lines_are_numbered_where_read(spark, scratch):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_delay_rate_command_reads_header_csv(spark, sf001, scratch):
+    from quarry.plans import flights as fl
+    from quarry.sources.tables import FLIGHT_SCHEMA
+
+    table = spark.read.schema(FLIGHT_SCHEMA).parquet(sf001 + "/flights.parquet")
+    table.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(scratch + "/csv")
+    cli.main(["delay-rate", scratch + "/csv", "--rule", "arrived", "--out", scratch + "/rates"])
+    got = sorted((tuple(r) for r in spark.read.parquet(scratch + "/rates").collect()), key=repr)
+    want = sorted((tuple(r) for r in fl.delay_rate_arrived(table).collect()), key=repr)
+    assert got == want
