@@ -75,10 +75,23 @@ def pane_counts(spark: SparkSession, out: str) -> DataFrame:
     return pane_partials(spark, out).groupBy("pane", "tag").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def read_posts(spark: SparkSession, path: str, keywords: Sequence[str] = (),
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of posts landing at ``path``; with ``keywords``, only posts holding one as a word.
+
+    Keywords match whole space-separated words, ignoring case; no keywords
+    keeps every post.
+    """
+    posts = stream_table(spark, path, POSTS_SCHEMA, max_files_per_trigger)
+    if not keywords:
+        return posts
+    return posts.where(trends.keyword_match(F.col("text"), keywords))
+
+
 def _panes_from_table(spark: SparkSession, folder: str, work: str, time_column: str,
                       keywords: Sequence[str] = ()) -> DataFrame:
-    posts = stream_table(spark, table_path(folder, "posts"), POSTS_SCHEMA)
-    stream_tag_panes(posts, f"{work}/panes", f"{work}/checkpoint", time_column, keywords)
+    posts = read_posts(spark, table_path(folder, "posts"), keywords)
+    stream_tag_panes(posts, f"{work}/panes", f"{work}/checkpoint", time_column)
     return pane_partials(spark, f"{work}/panes")
 
 

@@ -178,3 +178,14 @@ def test_live_trending_ranks_each_closed_window_once(spark, scratch):
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
+
+
+def test_trending_with_keywords_counts_only_matching_posts(spark, scratch):
+    land = f"{scratch}/in"
+    # Posts made up for the test.
+    posts = posts_file(spark, [(1, 0, "Spark is #fast"), (2, 1, "nothing #slow"), (3, 2, "SPARK #fast #new")])
+    drop_file(posts, land, "1")
+    work = f"{scratch}/w"
+    ps.stream_tag_panes(ps.read_posts(spark, land + "/*", ["spark"]), f"{work}/panes", f"{work}/ckpt")
+    totals = {r["tag"]: r["count"] for r in tr.tag_totals(ps.pane_partials(spark, f"{work}/panes")).collect()}
+    assert totals == {"#fast": 2, "#new": 1}
