@@ -45,3 +45,11 @@ def test_malformed_rows_dropped_whatever_columns_are_read(spark, scratch):
         fh.write("a,b,c\n1,2,3\n4,5\n6,7,8,9\n")
     df = read_csv(spark, scratch + "/r.csv")
     assert df.count() == 1 and df.select("a").count() == 1 and len(df.collect()) == 1
+
+
+def test_without_header_the_first_line_is_data(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    with open(scratch + "/n.csv", "w", encoding="utf-8") as fh:
+        fh.write("a,b\n1,2\n")
+    df = read_csv(spark, scratch + "/n.csv", header=False)
+    assert df.count() == 2 and df.columns == ["_c0", "_c1"]
