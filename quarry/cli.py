@@ -14,7 +14,9 @@ each) and writes the result as parquet to ``--result``, a folder that must
 not exist yet, or prints the first ``--show`` rows. Job parameters such as
 ``--threshold``, ``--keywords`` (comma-separated), ``--needle``, ``--k``,
 ``--n``/``--seed`` or ``--iterations`` go to the jobs that take them; ``--out``
-names the folder a writing job (loads, exports) writes to. ``--explain`` prints
+names the folder a writing job (loads, exports) writes to, and ``--work`` the
+folder where a stream job keeps its progress, so that running it again with
+the same folder resumes where it stopped. ``--explain`` prints
 the formatted physical plan of the result instead of running it (a job that
 writes a table still writes it, since its result reads that table). The other commands read raw
 files: text files for the word and line jobs, header CSV flight extracts for
@@ -131,6 +133,7 @@ PARAMETERS: dict[str, Callable[[str], object]] = {
     "iterations": int,
     "lateness": str,
     "out": str,
+    "work": str,
 }
 
 

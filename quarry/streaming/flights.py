@@ -56,8 +56,9 @@ def stream_flight_lines(lines: DataFrame, out: str, checkpoint: str, trigger: di
     return query
 
 
-def flight_lines_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_folder(spark, "flight_lines_stream")
+def flight_lines_stream_load_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Load arriving extract lines; give the same ``work`` folder again to resume from saved progress."""
+    work = work or fresh_folder(spark, "flight_lines_stream")
     lines = stream_table(spark, table_path(folder, "flight_lines"), LINES_SCHEMA)
     stream_flight_lines(lines, f"{work}/table", f"{work}/checkpoint")
     return L.read_loaded(spark, f"{work}/table", FLIGHT_COLUMNS)
@@ -83,8 +84,10 @@ def current_delay_rates(spark: SparkSession, out: str, threshold: float = 50) ->
     ).where(F.col("percentageDelay") > threshold)
 
 
-def delay_rate_by_origin_stream_job(spark: SparkSession, folder: str, threshold: float = 50) -> DataFrame:
-    work = fresh_folder(spark, "delay_rate_stream")
+def delay_rate_by_origin_stream_job(spark: SparkSession, folder: str, threshold: float = 50,
+                                    work: str | None = None) -> DataFrame:
+    """Running delay rates; give the same ``work`` folder again to resume from saved progress."""
+    work = work or fresh_folder(spark, "delay_rate_stream")
     flights = stream_table(spark, table_path(folder, "flights"), FLIGHT_SCHEMA)
     run_batches(flights, f"{work}/partials", f"{work}/checkpoint", delay_partials, compaction=COMPACTION)
     return current_delay_rates(spark, f"{work}/partials", threshold)

@@ -131,9 +131,9 @@ def tag_window_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return _deliver(spark, totals, f"{work}/totals")
 
 
-def tag_counts_running_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences per tag over the whole stream."""
-    work = fresh_folder(spark, "tag_counts_running")
+def tag_counts_running_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Occurrences per tag over the whole stream; the same ``work`` folder resumes from saved progress."""
+    work = work or fresh_folder(spark, "tag_counts_running")
     return trends.tag_totals(_panes_from_table(spark, folder, work, "created_at"))
 
 
@@ -176,17 +176,25 @@ def live_rankings(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, RANKING_SCHEMA)
 
 
-def trending_tags_live_job(spark: SparkSession, folder: str, lateness: str = "1 minute") -> DataFrame:
-    """Top ten tags per 60 s window, each ranked once when the watermark closes its window."""
-    work = fresh_folder(spark, "trending_tags_live")
+def trending_tags_live_job(spark: SparkSession, folder: str, lateness: str = "1 minute",
+                           work: str | None = None) -> DataFrame:
+    """Top ten tags per 60 s window, each ranked once when the watermark closes its window.
+
+    Give the same ``work`` folder again to resume: windows ranked before are not ranked again.
+    """
+    work = work or fresh_folder(spark, "trending_tags_live")
     posts = stream_table(spark, table_path(folder, "posts"), POSTS_SCHEMA)
     live_trending(posts, f"{work}/rankings", f"{work}/checkpoint", 60, lateness)
     return live_rankings(spark, f"{work}/rankings")
 
 
-def tag_window_counts_watermarked_job(spark: SparkSession, folder: str, lateness: str = "1 minute") -> DataFrame:
-    """Watermarked window counts written by the exactly-once file sink; windows still open are not shown."""
-    work = fresh_folder(spark, "tag_window_counts_watermarked")
+def tag_window_counts_watermarked_job(spark: SparkSession, folder: str, lateness: str = "1 minute",
+                                      work: str | None = None) -> DataFrame:
+    """Watermarked window counts written by the exactly-once file sink; windows still open are not shown.
+
+    Give the same ``work`` folder again to resume from saved progress.
+    """
+    work = work or fresh_folder(spark, "tag_window_counts_watermarked")
     posts = stream_table(spark, table_path(folder, "posts"), POSTS_SCHEMA)
     query = (
         watermarked_window_counts(posts, lateness)

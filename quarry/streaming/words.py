@@ -30,8 +30,9 @@ def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, PARTIAL_SCHEMA).groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_folder(spark, "word_count_stream")
+def word_count_stream_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Running word counts; give the same ``work`` folder again to resume from saved progress."""
+    work = work or fresh_folder(spark, "word_count_stream")
     lines = stream_table(spark, table_path(folder, "text_lines"), LINES_SCHEMA)
     stream_word_counts(lines, f"{work}/partials", f"{work}/checkpoint")
     return current_word_counts(spark, f"{work}/partials")

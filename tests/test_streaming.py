@@ -189,3 +189,10 @@ def test_trending_with_keywords_counts_only_matching_posts(spark, scratch):
     ps.stream_tag_panes(ps.read_posts(spark, land + "/*", ["spark"]), f"{work}/panes", f"{work}/ckpt")
     totals = {r["tag"]: r["count"] for r in tr.tag_totals(ps.pane_partials(spark, f"{work}/panes")).collect()}
     assert totals == {"#fast": 2, "#new": 1}
+
+
+def test_stream_job_resumes_in_its_work_folder(spark, scratch, sf0001):
+    work = f"{scratch}/work"
+    first = {r["word"]: r["count"] for r in words.word_count_stream_job(spark, sf0001, work).collect()}
+    again = {r["word"]: r["count"] for r in words.word_count_stream_job(spark, sf0001, work).collect()}
+    assert first == again and first == {r["word"]: r["count"] for r in tx.word_count_job(spark, sf0001).collect()}
