@@ -8,19 +8,26 @@ Run with ``spark-submit`` (or ``python -m quarry`` for a local session)::
     python -m quarry word-count /data/books /data/out/word-counts
     python -m quarry count-matching /data/books --needle val
     python -m quarry delay-rate /data/flights-csv --rule arrived --threshold 50 --out /data/out/rates
+    python -m quarry follow live_trending --source /data/landing/posts --work /data/feeds/trending
+    python -m quarry current live_trending --work /data/feeds/trending --show 20
 
 ``run`` executes a named job over a folder of parquet tables (``<name>.parquet``
-each) and writes the result as parquet to ``--result``, a folder that must
-not exist yet, or prints the first ``--show`` rows. Job parameters such as
-``--threshold``, ``--keywords`` (comma-separated), ``--needle``, ``--k``,
-``--n``/``--seed`` or ``--iterations`` go to the jobs that take them; ``--out``
-names the folder a writing job (loads, exports) writes to, and ``--work`` the
+each) and writes the result as parquet to ``--result``, a folder that must not
+exist yet, or prints the first ``--show`` rows. ``--explain`` prints the
+formatted physical plan of the result instead (a job that writes a table
+still writes it, since its result reads that table). Job parameters go to the
+jobs that take them: ``--threshold``, ``--keywords`` (comma-separated),
+``--needle``, ``--k``, ``--n`` and ``--seed``, ``--iterations``; ``--out``
+names the folder a loading or exporting job writes to, and ``--work`` the
 folder where a stream job keeps its progress, so that running it again with
-the same folder resumes where it stopped. ``--explain`` prints
-the formatted physical plan of the result instead of running it (a job that
-writes a table still writes it, since its result reads that table). The other commands read raw
-files: text files for the word and line jobs, header CSV flight extracts for
-the delay rate.
+the same folder resumes where it stopped.
+
+``follow`` keeps a feed (a stream over a landing folder) running on a
+2-second trigger until stopped, with its progress in ``--work``; starting it
+again with the same folder resumes. ``current`` shows a feed's result so far.
+
+``word-count``, ``count-matching`` and ``delay-rate`` read raw files: text
+files for the first two, header CSV flight extracts for the delay rate.
 
 Sessions get their cluster settings from ``spark-submit``. Jobs that keep
 state (stream checkpoints, quarantines, exports) write under
@@ -44,6 +51,7 @@ from quarry.sources.tables import FLIGHT_SCHEMA
 from quarry.streaming import flights as flight_streams
 from quarry.streaming import posts as post_streams
 from quarry.streaming import words as word_streams
+from quarry.streaming.feeds import FEEDS, follow
 
 # Every job over a folder of tables, by name: (spark, folder, **parameters) -> DataFrame.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -181,6 +189,20 @@ def _parser() -> argparse.ArgumentParser:
     cm.add_argument("input", help="text files or a folder of them")
     cm.add_argument("--needle", default="val")
 
+    fo = sub.add_parser("follow", help="run a feed over a landing folder until stopped")
+    fo.add_argument("feed", choices=sorted(FEEDS))
+    fo.add_argument("--source", required=True, help="folder where the feed's parquet files land")
+    fo.add_argument("--work", required=True, help="folder for progress and output; reuse it to resume")
+    fo.add_argument("--every", default="2 seconds", help="trigger interval (default 2 seconds)")
+    fo.add_argument("--once", action="store_true", help="read what has landed, then stop")
+    fo.add_argument("--keywords", help="comma-separated keywords for the hashtag feeds")
+
+    cu = sub.add_parser("current", help="show or write a feed's result so far")
+    cu.add_argument("feed", choices=sorted(FEEDS))
+    cu.add_argument("--work", required=True, help="the feed's work folder")
+    cu.add_argument("--result", help="folder for the result as parquet (must not exist)")
+    cu.add_argument("--show", type=int, help="print this many rows")
+
     dr = sub.add_parser("delay-rate", help="late-departure percentage per origin from header CSV extracts")
     dr.add_argument("input", help="CSV files with the 29-column header, or a folder of them")
     dr.add_argument("--rule", choices=sorted(DELAY_RULES), default="origin",
@@ -197,6 +219,8 @@ def main(argv: list[str] | None = None) -> int:
         for name, job in JOBS.items():
             params = job_parameters(job)
             print(name + (f"  [{', '.join('--' + p for p in params)}]" if params else ""))
+        for name, feed in FEEDS.items():
+            print(f"feed {name}: {feed.about}")
         return 0
 
     spark = _session()
@@ -208,6 +232,13 @@ def main(argv: list[str] | None = None) -> int:
             if getattr(args, p) is not None
         }
         emit(job(spark, args.tables, **kwargs), args.result, args.show, args.explain)
+    elif args.command == "follow":
+        keywords = PARAMETERS["keywords"](args.keywords) if args.keywords else ()
+        query = follow(spark, args.feed, args.source, args.work, None if args.once else args.every, keywords)
+        if not args.once:
+            query.awaitTermination()
+    elif args.command == "current":
+        emit(FEEDS[args.feed].current(spark, args.work), args.result, args.show)
     elif args.command == "word-count":
         counts = text.word_count(read_text_files(spark, args.input))
         text.write_word_counts(counts, args.output)
