@@ -1,2 +1,3 @@
-"""Structured Streaming jobs: file-stream sources, exactly-once per-batch outputs,
-and the streaming forms of the word, flight and hashtag jobs."""
+"""Structured Streaming jobs: file-stream sources, exactly-once per-batch outputs
+with compaction, the streaming forms of the word, flight and hashtag jobs, and
+long-running feeds over landing folders (``quarry.streaming.feeds``)."""
