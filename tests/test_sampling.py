@@ -32,3 +32,15 @@ def test_job_reads_whole_table(spark, sf001):
     out = baby_name_sample_exact_job(spark, sf001, n=25, seed=5).collect()
     src = {tuple(r) for r in spark.read.parquet(sf001 + "/baby_names.parquet").collect()}
     assert len(out) == 25 and all(tuple(r) in src for r in out)
+
+
+def test_many_draws_take_the_shuffle_join(spark, monkeypatch):
+    from quarry.operators import sampling
+
+    df = spark.range(100).selectExpr("id AS k").repartition(4)
+    small = [r["k"] for r in sample_exact(df, 300, 9).collect()]
+    monkeypatch.setattr(sampling, "BROADCAST_DRAWS", 10)
+    monkeypatch.setattr(sampling, "BLOCK", 8)
+    shuffled = sample_exact(df, 300, 9)
+    got = [r["k"] for r in shuffled.collect()]
+    assert len(got) == 300 and sorted(got) == sorted(small)
