@@ -55,7 +55,7 @@ def delay_rate_ranked_from_extracts_job(spark: SparkSession, folder: str, thresh
     return delay_rate_ranked_from_extracts(read_table(spark, folder, "flight_lines"), threshold)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 
 def _over_parsed(parsed_sql: str, rate_sql: str) -> str:

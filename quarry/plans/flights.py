@@ -361,7 +361,7 @@ def approx_delay_median_by_origin_job(spark: SparkSession, folder: str) -> DataF
     return approx_delay_median_by_origin(read_flights(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _LATE = late_sql("DepDelay")
 _ARR = decimal_sql("ArrDelay")

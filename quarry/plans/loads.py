@@ -56,7 +56,7 @@ def load_regression_points_job(spark: SparkSession, folder: str, out: str | None
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _FLIGHT_FIELDS = ",\n       ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(L.FLIGHT_COLUMNS))
 

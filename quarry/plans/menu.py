@@ -48,7 +48,7 @@ def menu_category_max_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_max_mean(menu_items(read_table(spark, folder, "menu_lines")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 MENU_CATEGORY_MAX_MEAN_SQL = MENU_ROWS_SQL + """
 SELECT "1" AS Category, count(*) AS items, max("4") AS Max, avg("4") AS Average FROM menu GROUP BY "1"

@@ -192,7 +192,7 @@ def export_baby_names_json_job(spark: SparkSession, folder: str, out: str | None
     return spark.read.text(out).select(F.col("value").alias("json"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 CONTACT_NAMES_BASE_SQL = f"""
 WITH lines AS (

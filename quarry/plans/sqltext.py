@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL kept beside each job.
+"""Building blocks for the result SQL kept beside each job.
 
 The SQL constants state, in plain SQL over tables registered under their own
 names, what each job returns; the tests run them on DuckDB and compare. These

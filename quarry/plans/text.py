@@ -140,7 +140,7 @@ def approx_distinct_words_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_words(_lines(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _TOKENS = tokens_sql("value")
 

@@ -135,7 +135,7 @@ def approx_distinct_tags_per_window_job(spark: SparkSession, folder: str) -> Dat
     return approx_distinct_tags_per_window(read_table(spark, folder, "posts"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 HASHTAG_OCCURRENCES_SQL = """
 SELECT post_id, created_at, tag FROM (

@@ -33,5 +33,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql, ordered):
+def test_matches_result_sql(spark, sf001, name, job, sql, ordered):
     assert spark_rows(job(spark, sf001), ordered) == duck_rows(duck(sf001), sql, ordered)

@@ -106,7 +106,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql, ordered):
+def test_matches_result_sql(spark, sf001, name, job, sql, ordered):
     con = duck(sf001)
     assert spark_rows(job(spark, sf001), ordered) == duck_rows(con, sql, ordered)
 
