@@ -85,3 +85,20 @@ def test_delay_rate_command_reads_header_csv(spark, sf001, scratch):
     got = sorted((tuple(r) for r in spark.read.parquet(scratch + "/rates").collect()), key=repr)
     want = sorted((tuple(r) for r in fl.delay_rate_arrived(table).collect()), key=repr)
     assert got == want
+
+
+def test_explain_prints_the_plan_without_running(spark, sf001, capsys):
+    cli.main(["run", "cancelled_flights", "--tables", sf001, "--explain"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters" in out
+
+
+def test_current_writes_a_feed_result(spark, scratch):
+    from quarry.sources.tables import LINES_SCHEMA
+
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    spark.createDataFrame([("a", 1, "p q p")], LINES_SCHEMA).write.parquet(landing + "/1")
+    cli.main(["follow", "word_counts", "--source", landing + "/*", "--work", work, "--once"])
+    cli.main(["current", "word_counts", "--work", work, "--result", scratch + "/now"])
+    got = {r["word"]: r["count"] for r in spark.read.parquet(scratch + "/now").collect()}
+    assert got == {"p": 2, "q": 1}
