@@ -132,3 +132,45 @@ def test_hashtags_and_ten_second_trends(spark, folder):
         for r in post_streams.trending_tags_10s_job(spark, folder).collect()
     ]
     assert same(got, want)
+
+
+def test_contact_name_joins(spark, folder):
+    contacts = collections.Counter()
+    for v in table(folder, "contact_lines")["value"]:
+        fields = java_split(v, ",")
+        if len(fields) >= 11:
+            name = java_trim(fields[0]).strip().upper()
+            if name:
+                contacts[name] += 1
+    births = {}
+    for name, count in table(folder, "baby_names")[["Name", "Count"]].itertuples(index=False):
+        key = name.strip().upper()
+        if key:
+            births.setdefault(key, None)
+            if not pd.isna(count):
+                births[key] = (births[key] or 0) + int(count)
+    want = {
+        "inner": [(n, c, births[n]) for n, c in contacts.items() if n in births],
+        "left": [(n, c, births.get(n)) for n, c in contacts.items()],
+        "right": [(n, contacts.get(n), b) for n, b in births.items()],
+    }
+    for how, expected in want.items():
+        got = [tuple(r) for r in people._names_join(spark, folder, how).collect()]
+        assert same(got, expected), how
+
+
+def test_worst_origin_per_weekday(spark, folder):
+    groups = collections.defaultdict(lambda: [0, 0])
+    rows = table(folder, "flights")[["Origin", "DayOfWeek", "DepDelay", "Cancelled"]]
+    for o, day, d, c in rows.itertuples(index=False):
+        if c is None or d is None or c == "1" or d == "NA" or not NUM.match(d):
+            continue
+        groups[(o, day)][0] += float(d) > 0
+        groups[(o, day)][1] += 1
+    rates = {k: late / n * 100 for k, (late, n) in groups.items() if k[1] is not None}
+    best = collections.defaultdict(float)
+    for (o, day), r in rates.items():
+        best[day] = max(best[day], r)
+    want = [(day, o, round(r, 9)) for (o, day), r in rates.items() if r == best[day]]
+    got = [(d, o, round(m, 9)) for d, o, m in flights.worst_origin_per_weekday_job(spark, folder).collect()]
+    assert same(got, want)
