@@ -131,6 +131,11 @@ WITH t AS (SELECT file, line_no, {_space_tokens("value")} AS t FROM svm_lines WH
 p AS (SELECT file, line_no, t[1] AS lbl, t[2:] AS feats FROM t)
 """ + _POINTS
 
+LOAD_SVM_FIRST_FEATURE_SQL = f"""
+WITH t AS (SELECT file, line_no, {_space_tokens("value")} AS t FROM svm_lines WHERE value <> ''),
+p AS (SELECT file, line_no, t[1] AS lbl, t[2:2] AS feats FROM t)
+""" + _POINTS
+
 LOAD_REGRESSION_POINTS_SQL = f"""
 WITH c AS (SELECT file, line_no, value, instr(value, ',') AS k FROM regression_lines
            WHERE value <> '' AND instr(value, ',') > 0),
