@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +38,17 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared folder and read back.
+
+    What follows starts from the files: it neither repeats the work before
+    them nor depends on the executors that did it.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
