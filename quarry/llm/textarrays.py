@@ -34,6 +34,20 @@ WHITE = np.zeros(256, bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
+def _fold() -> np.ndarray:
+    """For each byte its normal form: small letters, 0 for digits, a blank for ASCII marks and white space."""
+    table = np.full(256, 0x20, np.uint8)
+    table[0x80:] = np.arange(0x80, 0x100)
+    table[ord("a") : ord("z") + 1] = table[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
+    table[ord("0") : ord("9") + 1] = ord("0")
+    return table
+
+
+FOLD = _fold()
+BLANK = FOLD == 0x20
+BLANK[0x20] = True
+
+
 def byte_set(characters: str) -> np.ndarray:
     """Lookup table over bytes that is true for the given ASCII characters."""
     table = np.zeros(256, bool)
