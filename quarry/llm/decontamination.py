@@ -108,14 +108,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", row).join(places.select("row").distinct(), "row", "left_semi")
     texts = texts.select("row", "doc_id", words("text").alias("words")).dropDuplicates(["row"])
     windows = places.join(texts, "row").select("row", "doc_id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("v"))
-    windows = windows.withColumn("window_print", simhash("v")).withColumn("block", F.explode(blocks("window_print")))
+    # Stored, or every use of a fingerprint or of the shingles below would compute them again.
+    windows = stored(windows.select("row", "doc_id", "start", "length", simhash("v").alias("window_print"), shingle_texts("v").alias("have")), "window_prints")
+    windows = windows.withColumn("block", F.explode(blocks("window_print")))
     blocked = items.withColumn("length", F.size("w")).drop("w").withColumn("block", F.explode(blocks("print")))
     near = windows.join(blocked, ["length", "block"]).where(
         F.bit_count(F.col("window_print").bitwiseXOR(F.col("print"))) <= REACH)
     covered = F.aggregate(
         F.filter("shingles", lambda s: F.array_contains(F.col("have"), s["shingle"])),
         F.lit(0.0), lambda total, s: total + s["weight"]) / F.col("total")
-    checked = near.withColumn("have", shingle_texts("v")).withColumn("similarity", covered).where(F.col("similarity") >= SIMILAR - 1e-9)
+    checked = near.withColumn("similarity", covered).where(F.col("similarity") >= SIMILAR - 1e-9)
     best = F.max(F.struct("similarity", -F.col("start"), "length")).alias("best")
     return checked.groupBy("row", "doc_id", "item_id").agg(best).select(
         "row", "doc_id", "item_id", (-F.col("best")["col2"]).alias("start"), "best.length", "best.similarity")
