@@ -46,7 +46,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans import extracts, flights, loads, menu, models, people, text, trends
 from quarry.session import apply_scale_settings
 from quarry.sources.csv import read_csv
-from quarry.sources.files import read_text_files
+from quarry.sources.files import read_lines
 from quarry.sources.tables import FLIGHT_SCHEMA
 from quarry.streaming import flights as flight_streams
 from quarry.streaming import posts as post_streams
@@ -240,10 +240,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "current":
         emit(FEEDS[args.feed].current(spark, args.work), args.result, args.show)
     elif args.command == "word-count":
-        counts = text.word_count(read_text_files(spark, args.input))
+        counts = text.word_count(read_lines(spark, args.input))
         text.write_word_counts(counts, args.output)
     elif args.command == "count-matching":
-        lines = read_text_files(spark, args.input)
+        lines = read_lines(spark, args.input)
         print(text.matching_line_count(lines, args.needle).first()["lines"])
     elif args.command == "delay-rate":
         rows = read_csv(spark, args.input, header=True, schema=FLIGHT_SCHEMA)

@@ -79,4 +79,4 @@ def strip_one_cr(c) -> Column:
 
 def normalize_name(c) -> Column:
     """Name key: white space removed at both ends, every letter upper-cased."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))

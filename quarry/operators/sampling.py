@@ -1,79 +1,54 @@
 """Exact-size sampling with replacement, repeatable by seed.
 
-``DataFrame.sample`` draws a fraction, not a count. To draw exactly ``n``
-rows uniformly with replacement without numbering the whole table in one
-task, rows are addressed by (scan partition, position in partition):
-
-1. One pass counts rows per scan partition; a small table of per-partition
-   offsets follows (one row per partition). It is written to a fresh folder
-   under the session's shared folder, so the final plan reads it instead of
-   counting again.
-2. ``n`` draws are generated by Spark as ``xxhash64(seed, draw) mod N``.
-3. Each draw finds its partition through an equi-join on fixed-size index
-   blocks (never a range or nested-loop join), then picks its row by an
-   equi-join on (partition, position). The draws side has a known size
-   (``n`` rows) and is broadcast when it is small.
-
-The input is read twice and must come out the same both times, as a table
-scan does. Draws are independent, so a row can come out more than once.
+``DataFrame.sample`` draws a fraction, not a count. Here ``n`` numbers are
+drawn below the row count, and each stands for a row by a fixed order that
+depends on the rows' contents alone: first by a hash of all columns, cut into
+buckets, then by the columns themselves. So the same seed gives the same rows
+however the table is stored, split or scanned.
+
+One pass counts the rows per bucket. Only buckets that hold a drawn number are
+then ordered, and equal rows count as one with a weight, so a row that makes
+up a large share of the table is no more work than another.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import fresh_folder
-
-# Draws at most this many rows are broadcast to the scan; more are joined by shuffle.
-BROADCAST_DRAWS = 1_000_000
-# Width of the index blocks used to route draws to partitions.
-BLOCK = 1 << 20
+# Buckets that rows are addressed by; each is ordered by itself.
+BUCKETS = 1 << 14
 
 
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows of ``df`` drawn uniformly with replacement (none when ``df`` is empty)."""
     spark = df.sparkSession
-    cols = df.columns
-    mid = F.monotonically_increasing_id()
-    indexed = df.select(
-        *[F.col(f"`{c}`") for c in cols],
-        F.shiftright(mid, 33).alias("_part"),
-        mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
-    )
-    counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    stored = fresh_folder(spark, "sample_offsets")
-    counts.select(
-        "_part",
-        "_rows",
-        (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_start"),
-    ).write.mode("errorifexists").parquet(stored)
-    offsets = spark.read.parquet(stored)
-    total = offsets.agg(F.sum("_rows")).first()[0] or 0
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int").alias("_bucket")
+    sizes = dict(df.groupBy(bucket).count().collect())  # at most BUCKETS rows
+    total = sum(sizes.values())
     if n <= 0 or total == 0:
         return df.limit(0)
 
-    draws = spark.range(n).select(
-        F.col("id").alias("_draw"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_idx"),
-    )
-    blocks = offsets.where(F.col("_rows") > 0).select(
-        "_part",
-        "_start",
-        "_rows",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("_start") / BLOCK),
-                F.floor((F.col("_start") + F.col("_rows") - 1) / BLOCK),
-            )
-        ).alias("_block"),
-    )
-    routed = (
-        draws.withColumn("_block", F.floor(F.col("_idx") / BLOCK))
-        .join(blocks, "_block")
-        .where((F.col("_idx") >= F.col("_start")) & (F.col("_idx") < F.col("_start") + F.col("_rows")))
-        .select("_draw", "_part", (F.col("_idx") - F.col("_start")).alias("_pos"))
+    order = sorted(sizes)
+    starts = [0, *accumulate(sizes[b] for b in order)]
+    places = spark.createDataFrame(
+        [(b, starts[i], sizes[b], block) for i, b in enumerate(order)
+         for block in range(starts[i] * BUCKETS // total, (starts[i + 1] - 1) * BUCKETS // total + 1)],
+        "_bucket int, _start long, _size long, _block long",
     )
-    if n <= BROADCAST_DRAWS:
-        routed = F.broadcast(routed)
-    return indexed.join(routed, ["_part", "_pos"]).select(*[F.col(f"`{c}`") for c in cols])
+    draws = spark.range(n).select(F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_number"))
+    block = F.floor(F.col("_number").cast("decimal(38,0)") * BUCKETS / total).cast("long")
+    drawn = draws.withColumn("_block", block).join(F.broadcast(places), "_block").where(
+        (F.col("_number") >= F.col("_start")) & (F.col("_number") < F.col("_start") + F.col("_size"))
+    ).groupBy("_bucket", (F.col("_number") - F.col("_start")).alias("_place")).agg(F.count(F.lit(1)).alias("_times"))
+
+    wanted = df.select(*columns, bucket).join(drawn.select("_bucket").distinct(), "_bucket", "left_semi")
+    distinct = wanted.groupBy("_bucket", *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    end = F.sum("_copies").over(Window.partitionBy("_bucket").orderBy(*columns))
+    spans = distinct.withColumn("_end", end)
+    hit = (F.col("_place") < F.col("_end")) & (F.col("_place") >= F.col("_end") - F.col("_copies"))
+    return spans.join(drawn, "_bucket").where(hit).select(
+        *columns, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_time")).select(*columns)

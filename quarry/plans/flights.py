@@ -101,7 +101,7 @@ def delay_rate_ranked(flights: DataFrame, threshold: float = 70) -> DataFrame:
         .groupBy("Origin")
         .agg((F.sum(flag) / F.count(F.lit(1)) * 100).alias("percentageDelay"))
     )
-    total = rates.select(F.count(F.lit(1))).scalar()
+    total = rates.select(F.count("percentageDelay")).scalar()
     return (
         rates.withColumn("totalOrigins", total)
         .where(F.col("percentageDelay") > threshold)

@@ -19,7 +19,7 @@ from quarry.sources.tables import read_table
 def _run(spark: SparkSession, load: L.LineLoad, name: str, out: str | None) -> DataFrame:
     out = out or fresh_folder(spark, name)
     load.write(out)
-    return L.read_loaded(spark, out, load.columns)
+    return L.read_loaded(spark, out, load.schema)
 
 
 def load_flight_lines_declared_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

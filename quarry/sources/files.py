@@ -1,73 +1,62 @@
-"""Raw text files as line tables: ``file``, ``line_no`` (from 1) and ``value``.
+"""Reading the lines of text files, plain or with their line numbers.
 
-``spark.read.text`` splits large files into byte ranges read by different
-tasks and gives no line numbers. Numbering is done without gathering a file
-into one task, and without shuffling the lines:
-
-1. Each row carries its file, the byte offset of its split
-   (``_metadata.file_block_start``) and a position id that grows within a
-   task (``monotonically_increasing_id``); a split is read by one task, in
-   order, so its rows have consecutive ids.
-2. One aggregate gives, per (file, split), the row count and first id: a small
-   table with one row per split, never per line. A window over it,
-   partitioned by file and ordered by split offset, gives the lines before
-   each split. This table is written to a fresh folder under the session's
-   shared folder, which also cuts its lineage.
-3. Its size is known once written (one row per split). When it is within
-   ``BROADCAST_OFFSETS_BYTES`` it is broadcast to the second scan of the
-   lines, so the lines are numbered where they are read and never shuffled;
-   a larger table is joined by a shuffle instead.
-
-The files are read twice (counts, then rows); they must not change in
-between, as for any re-executed scan. The first read runs when the function
-is called.
+``read_lines`` scans the files once. ``read_text_files`` also numbers the
+lines. A row's place in a file follows from the split it was read from, and
+how files are split depends on the cluster at the time of the scan. So the
+lines are stored as they were first read, with their splits, and numbered from
+that copy. Offsets of the splits come from counts per split, summed within each
+file; no file has to pass through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import fresh_folder
+from quarry.session import stored
 
 # Split offsets up to this size are broadcast to the line scan (about 2 million splits).
 BROADCAST_OFFSETS_BYTES = 256 * 1024 * 1024
 
 
-def _raw_lines(spark: SparkSession, path: str | list[str], recursive: bool) -> DataFrame:
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    return reader.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
-        "value",
-    )
+def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
+    """Every line of the text files under ``path`` (``value``) with its ``file``, from one scan.
+
+    Line ends (``\\n``, ``\\r\\n`` or ``\\r``) are not part of ``value``.
+    """
+    return _reader(spark, recursive).text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+
+
+def _reader(spark: SparkSession, recursive: bool) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True) if recursive else spark.read
 
 
 def read_text_files(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
-    """Every line of the text files under ``path`` with its file and 1-based line number.
+    """The lines as ``read_lines`` gives them, with their 1-based ``line_no`` in the file.
 
-    Line ends (``\\n``, ``\\r\\n`` or ``\\r``) are not part of ``value``.
+    The lines are stored once in the session's shared folder.
     """
-    splits = (
-        _raw_lines(spark, path, recursive)
-        .groupBy("file", "_split")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
+    lines = stored(
+        _reader(spark, recursive).text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_id"),
+            "value",
+        ),
+        "lines",
     )
+    splits = lines.groupBy("file", "_split").agg(F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
     before = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    stored = fresh_folder(spark, "line_offsets")
-    splits.select(
-        "file", "_split", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
-    ).write.mode("errorifexists").parquet(stored)
-    offsets = spark.read.parquet(stored)
+    offsets = stored(
+        splits.select("file", "_split", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")),
+        "line_offsets",
+    )
     size = offsets.agg(
         (F.count(F.lit(1)) * 32 + F.coalesce(F.sum(F.length("file")), F.lit(0))).alias("bytes")
     ).first()["bytes"]
     if size <= BROADCAST_OFFSETS_BYTES:
         offsets = F.broadcast(offsets)
-    return _raw_lines(spark, path, recursive).join(offsets, ["file", "_split"]).select(
+    return lines.join(offsets, ["file", "_split"]).select(
         "file",
         (F.col("_before") + (F.col("_id") - F.col("_first")) + 1).alias("line_no"),
         "value",

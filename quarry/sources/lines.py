@@ -46,6 +46,11 @@ class LineLoad:
     parsed: DataFrame
     columns: list[str]
 
+    @property
+    def schema(self) -> T.StructType:
+        """The row columns with their types."""
+        return T.StructType([f for f in self.parsed.schema.fields if f.name in self.columns])
+
     def rows(self) -> DataFrame:
         """The loaded rows: file, line_no and the row columns."""
         return self.parsed.where(F.col("problem").isNull()).select(
@@ -75,19 +80,30 @@ class LineLoad:
         ).write.mode("errorifexists").partitionBy("outcome").parquet(out)
 
 
-def read_loaded(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """The rows of a written load; the ``outcome`` filter prunes to one partition."""
+def _written(columns: T.StructType | list[str]) -> T.StructType:
+    """What ``LineLoad.write`` stores; given, not read from the files, so that a load without any line can be read."""
+    fields = columns.fields if isinstance(columns, T.StructType) else [T.StructField(c, T.StringType()) for c in columns]
+    own = T.StructType.fromDDL("file string, line_no bigint, value string, problem string, outcome string").fields
+    return T.StructType([*own[:2], *fields, *own[2:]])
+
+
+def read_loaded(spark: SparkSession, out: str, columns: T.StructType | list[str]) -> DataFrame:
+    """The rows of a written load; the ``outcome`` filter prunes to one partition.
+
+    ``columns`` is the load's schema, or a list of names if all are text.
+    """
+    schema = _written(columns)
     return (
-        spark.read.parquet(out)
+        spark.read.schema(schema).parquet(out)
         .where(F.col("outcome") == LOADED)
-        .select("file", "line_no", *[F.col(f"`{c}`") for c in columns])
+        .select("file", "line_no", *[F.col(f"`{c}`") for c in schema.names[2:-3]])
     )
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The rejected lines of a written load."""
     return (
-        spark.read.parquet(out)
+        spark.read.schema(_written([])).parquet(out)
         .where(F.col("outcome") == QUARANTINED)
         .select("file", "line_no", "value", "problem")
     )
@@ -168,7 +184,8 @@ def load_typed(lines: DataFrame, schema: T.StructType | str, int_na: int | None
     if isinstance(schema, str):
         schema = declared_schema(schema)
     names = [f.name for f in schema.fields]
-    body = lines.withColumn("_f", split_all(text, sep))
+    # Exploding an array of one keeps the optimizer from copying the split into every use of a field.
+    body = lines.select("*", F.explode(F.array(split_all(text, sep))).alias("_f"))
     n = F.size("_f")
     converted = [_typed_field(F.get(F.col("_f"), i), f.dataType, int_na) for i, f in enumerate(schema.fields)]
     problem = F.when(n != len(names), F.format_string(f"expected {len(names)} fields, found %d", n))

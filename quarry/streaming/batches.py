@@ -89,7 +89,8 @@ def batch_writer(out: str, transform: BatchTransform,
         target = f"{out}/{BATCH_PREFIX}{batch_id}"
         spark = batch.sparkSession
         if not _exists(spark, f"{target}/_SUCCESS"):
-            transform(batch).write.mode("overwrite").parquet(target)
+            marked = transform(batch).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            marked.mode("overwrite").parquet(target)
         if compaction and (batch_id + 1) % compaction.every == 0:
             compact_batches(spark, out, compaction.schema, compaction.keys, compaction.sums)
 

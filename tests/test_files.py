@@ -102,3 +102,18 @@ def test_current_writes_a_feed_result(spark, scratch):
     cli.main(["current", "word_counts", "--work", work, "--result", scratch + "/now"])
     got = {r["word"]: r["count"] for r in spark.read.parquet(scratch + "/now").collect()}
     assert got == {"p": 2, "q": 1}
+
+
+def test_numbers_stay_right_when_splits_change_before_the_action(spark, scratch):
+    want = []
+    for f in range(2):
+        lines = [f"f{f} line {i} " + "y" * (i % 37) for i in range(400)]
+        _write(scratch, f"part{f}.txt", lines, "\n")
+        want += [(f"part{f}.txt", i + 1, v) for i, v in enumerate(lines)]
+    df = read_text_files(spark, scratch)
+    spark.conf.set("spark.sql.files.minPartitionNum", "40")
+    try:
+        got = sorted((os.path.basename(r.file), r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert got == sorted(want)

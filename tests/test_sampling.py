@@ -34,13 +34,16 @@ def test_job_reads_whole_table(spark, sf001):
     assert len(out) == 25 and all(tuple(r) in src for r in out)
 
 
-def test_many_draws_take_the_shuffle_join(spark, monkeypatch):
-    from quarry.operators import sampling
-
-    df = spark.range(100).selectExpr("id AS k").repartition(4)
-    small = [r["k"] for r in sample_exact(df, 300, 9).collect()]
-    monkeypatch.setattr(sampling, "BROADCAST_DRAWS", 10)
-    monkeypatch.setattr(sampling, "BLOCK", 8)
-    shuffled = sample_exact(df, 300, 9)
-    got = [r["k"] for r in shuffled.collect()]
-    assert len(got) == 300 and sorted(got) == sorted(small)
+def test_same_rows_however_the_table_is_split(spark, scratch):
+    rows = [(2010 + i % 3, f"N{i % 40}", None if i % 7 else "c", "F", i % 5) for i in range(300)]
+    spark.createDataFrame(rows, BABY_NAMES_SCHEMA).repartition(6).write.parquet(scratch + "/t")
+    draws = []
+    for slots in ("1", "4", "16"):
+        spark.conf.set("spark.sql.files.minPartitionNum", slots)
+        try:
+            sample = sample_exact(spark.read.parquet(scratch + "/t"), 100, 8)
+            spark.conf.set("spark.sql.files.minPartitionNum", "9")
+            draws.append(sorted(map(str, sample.collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(draws[0]) == 100 and draws[0] == draws[1] == draws[2]
