@@ -99,6 +99,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "baby_name_frequencies": people.baby_name_frequencies_job,
     "most_common_baby_name": people.most_common_baby_name_job,
     "baby_name_totals": people.baby_name_totals_job,
+    "baby_name_yearly_ranks": people.baby_name_yearly_ranks_job,
+    "contact_groups": people.contact_groups_job,
+    "delay_cause_report": flights.delay_cause_report_job,
+    "load_drinks_lines": loads.load_drinks_lines_job,
     "baby_name_sample_exact": people.baby_name_sample_exact_job,
     "export_baby_names_json": people.export_baby_names_json_job,
     "hashtag_occurrences": trends.hashtag_occurrences_job,
@@ -106,6 +110,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "trending_tags_60s": post_streams.trending_tags_60s_job,
     "trending_tags_10s": post_streams.trending_tags_10s_job,
     "trending_tags_by_arrival": post_streams.trending_tags_by_arrival_job,
+    "trending_tags_keywords": post_streams.trending_tags_keywords_job,
     "trending_tags_live": post_streams.trending_tags_live_job,
     "tag_window_totals": post_streams.tag_window_totals_job,
     "tag_counts_running": post_streams.tag_counts_running_job,

@@ -285,9 +285,38 @@ def approx_delay_median_by_origin(flights: DataFrame, accuracy: int = 1000) -> D
     )
 
 
+DELAY_CAUSES = {
+    "CarrierDelay": "carrier_minutes",
+    "WeatherDelay": "weather_minutes",
+    "NASDelay": "nas_minutes",
+    "SecurityDelay": "security_minutes",
+    "LateAircraftDelay": "late_aircraft_minutes",
+}
+
+
+def delay_cause_report(flights: DataFrame) -> DataFrame:
+    """Minutes of delay by cause per carrier and month, per carrier (no month) and over all flights (no carrier).
+
+    Months are summed first, so the totals are taken from a few rows per carrier.
+    """
+    keys = ["UniqueCarrier", "Year", "Month"]
+    minutes = flights.select(*keys, *(parse_decimal(c).alias(name) for c, name in DELAY_CAUSES.items()))
+    known_cause = F.coalesce(*DELAY_CAUSES.values()).isNotNull()
+    monthly = minutes.groupBy(*keys).agg(
+        F.count_if(known_cause).alias("delayed_flights"),
+        *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in DELAY_CAUSES.values()),
+    )
+    total = monthly.groupingSets([keys, keys[:1], []], *keys)
+    return total.agg(*(F.sum(c).alias(c) for c in ("delayed_flights", *DELAY_CAUSES.values())))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def delay_cause_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_cause_report(read_flights(spark, folder))
+
+
 def delay_rate_by_origin_job(spark: SparkSession, folder: str, threshold: float = 50) -> DataFrame:
     return delay_rate_by_origin(read_flights(spark, folder), threshold)
 

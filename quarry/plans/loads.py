@@ -37,6 +37,11 @@ def load_menu_lines_job(spark: SparkSession, folder: str, out: str | None = None
     return _run(spark, L.load_menu_lines(read_table(spark, folder, "menu_lines")), "menu_loaded", out)
 
 
+def load_drinks_lines_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Drinks lines into five text columns; wrong field counts quarantined."""
+    return _run(spark, L.load_drinks_lines(read_table(spark, folder, "drinks_lines")), "drinks_loaded", out)
+
+
 def load_contacts_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Contact lines into trimmed fields, registered as the ``contacts`` view for SQL."""
     contacts = _run(spark, L.load_contacts(read_table(spark, folder, "contact_lines")), "contacts_loaded", out)

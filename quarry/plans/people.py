@@ -8,10 +8,11 @@ than a rare one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import normalize_name
+from quarry.functions.text import jvm_trim, normalize_name
+from quarry.operators.components import connected_components
 from quarry.operators.sampling import sample_exact
 from quarry.session import fresh_folder
 from quarry.sources.lines import load_contacts
@@ -121,6 +122,38 @@ def baby_name_totals(baby_names: DataFrame) -> DataFrame:
     )
 
 
+def baby_name_yearly_ranks(baby_names: DataFrame) -> DataFrame:
+    """Rank of each name by births per year and sex, equal births sharing one, and its rank the year before."""
+    births = baby_names.where("Count is not null").groupBy("Year", "Sex", normalize_name("Name").alias("name")).agg(
+        F.sum("Count").cast("bigint").alias("births"))
+    ranked = births.withColumn("rank", F.rank().over(Window.partitionBy("Year", "Sex").orderBy(F.desc("births"))))
+    years = Window.partitionBy("Sex", "name").orderBy("Year")
+    before = F.when(F.lag("Year").over(years) == F.col("Year") - 1, F.lag("rank").over(years))
+    return ranked.select("Year", "Sex", "name", "births", "rank", before.alias("previous_rank"))
+
+
+def contact_groups(lines: DataFrame) -> DataFrame:
+    """Contacts that share an e-mail address or a phone number, directly or through others, as one group.
+
+    ``lines`` are contact lines of exactly 11 fields; others are no contacts.
+    Each value is linked to the first contact that has it, so a value shared
+    by many contacts costs one link for each of them, not one for each pair.
+    """
+    fields = F.split("value", ",", -1)
+    contacts = lines.select(F.struct("file", "line_no").alias("contact"), F.explode(F.array(fields)).alias("f")).where(F.size("f") == 11)
+    phone = lambda i: F.concat(F.lit("phone "), jvm_trim(F.col("f")[i]))
+    email = F.concat(F.lit("email "), F.lower(jvm_trim(F.col("f")[9])))
+    ways = contacts.select("contact", F.explode(F.array(phone(7), phone(8), email)).alias("way")).where(
+        ~F.col("way").isin("phone ", "email "))
+    first = ways.groupBy("way").agg(F.min("contact").alias("first"))
+    groups = connected_components(ways.join(first, "way").where("contact != first"), "contact", "first")
+    named = contacts.join(groups, F.col("contact") == F.col("node"), "left").select(
+        "contact", F.coalesce("component", "contact").alias("head"))
+    sizes = named.groupBy("head").agg(F.count(F.lit(1)).alias("group_size"))
+    return named.join(sizes, "head").select(
+        "contact.file", "contact.line_no", F.col("head.file").alias("group_file"), F.col("head.line_no").alias("group_line_no"), "group_size")
+
+
 def baby_names_json(baby_names: DataFrame) -> DataFrame:
     """One JSON object per record, keys in column order, null fields left out."""
     return baby_names.select(F.to_json(F.struct(*BABY_NAME_COLUMNS)).alias("json"))
@@ -181,6 +214,14 @@ def baby_name_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return baby_name_totals(read_table(spark, folder, "baby_names"))
 
 
+def baby_name_yearly_ranks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return baby_name_yearly_ranks(read_table(spark, folder, "baby_names"))
+
+
+def contact_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    return contact_groups(read_table(spark, folder, "contact_lines"))
+
+
 def baby_name_sample_exact_job(spark: SparkSession, folder: str, n: int = 3, seed: int = 42) -> DataFrame:
     return sample_exact(read_table(spark, folder, "baby_names"), n, seed)
 

@@ -259,6 +259,17 @@ def load_menu_lines(lines: DataFrame) -> LineLoad:
     return load_typed(body, MENU_SCHEMA, text=F.replace(F.col("value"), F.lit(", "), F.lit("- ")))
 
 
+def load_drinks_lines(lines: DataFrame) -> LineLoad:
+    """Drinks CSV lines into five text fields named by position, unchanged.
+
+    Line 1 of each file (the header), lines that are empty without a trailing
+    carriage return, and quotes' meaning are all left out.
+    """
+    body = lines.where(F.col("line_no") != 1).withColumn("_text", strip_one_cr(F.col("value"))).where("_text != ''")
+    schema = T.StructType([T.StructField(str(i), T.StringType()) for i in range(1, 6)])
+    return load_typed(body, schema, text="_text")
+
+
 def load_contacts(lines: DataFrame) -> LineLoad:
     """Contact export lines into eleven trimmed text fields.
 

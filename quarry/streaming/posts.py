@@ -13,6 +13,7 @@ passes its end and drops posts that arrive later than the allowed lateness.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,24 +102,34 @@ def _deliver(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
 
 
 def trending_tags_job(spark: SparkSession, folder: str, length: int = 60, time_column: str = "created_at",
-                      keywords: Sequence[str] = ()) -> DataFrame:
-    """Top ten tags per sliding window from the posts stream, written once per run."""
-    work = fresh_folder(spark, f"trending_{length}s")
+                      keywords: Sequence[str] = (), work: str | None = None) -> DataFrame:
+    """Top ten tags per sliding window from the posts stream, written once per run.
+
+    The same ``work`` folder resumes: posts counted before are not read again,
+    and the new ranking covers every post so far, late ones included.
+    """
+    work = work or fresh_folder(spark, f"trending_{length}s")
     panes = _panes_from_table(spark, folder, work, time_column, keywords)
     ranking = trends.trending(trends.window_tag_counts(panes, length), length)
-    return _deliver(spark, ranking, f"{work}/ranking")
+    return _deliver(spark, ranking, f"{work}/ranking-{uuid.uuid4().hex[:12]}")
+
+
+def trending_tags_60s_job(spark: SparkSession, folder: str, keywords: Sequence[str] = (), work: str | None = None) -> DataFrame:
+    return trending_tags_job(spark, folder, 60, keywords=keywords, work=work)
 
 
-def trending_tags_60s_job(spark: SparkSession, folder: str, keywords: Sequence[str] = ()) -> DataFrame:
-    return trending_tags_job(spark, folder, 60, keywords=keywords)
+def trending_tags_10s_job(spark: SparkSession, folder: str, keywords: Sequence[str] = (), work: str | None = None) -> DataFrame:
+    return trending_tags_job(spark, folder, 10, keywords=keywords, work=work)
 
 
-def trending_tags_10s_job(spark: SparkSession, folder: str, keywords: Sequence[str] = ()) -> DataFrame:
-    return trending_tags_job(spark, folder, 10, keywords=keywords)
+def trending_tags_by_arrival_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return trending_tags_job(spark, folder, 60, time_column="received_at", work=work)
 
 
-def trending_tags_by_arrival_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trending_tags_job(spark, folder, 60, time_column="received_at")
+def trending_tags_keywords_job(spark: SparkSession, folder: str, keywords: Sequence[str] = ("#Huta", "BA", "zi"),
+                               work: str | None = None) -> DataFrame:
+    """Top ten tags per 60 s window among the posts that hold one of the keywords."""
+    return trending_tags_job(spark, folder, 60, keywords=keywords, work=work)
 
 
 def tag_window_totals_job(spark: SparkSession, folder: str) -> DataFrame:
