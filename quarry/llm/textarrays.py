@@ -2,8 +2,8 @@
 
 Text jobs here look at every word of the corpus. Doing that with Python
 strings costs microseconds a word; on the UTF-8 bytes of an Arrow column it is
-a few numpy passes over the batch. ``slices`` cuts a column into pieces of a
-few megabytes, so the temporary arrays stay small whatever the batch size.
+a few numpy passes over the batch. ``slices`` cuts a column into pieces of
+about a megabyte, so the temporary arrays stay small whatever the batch size.
 
 Hashes are polynomial sums over a random value per byte, modulo 2^64, read off
 one running total: the hash of any span costs two lookups. Equal spans have
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
