@@ -148,23 +148,27 @@ SELECT post_id, created_at, text FROM posts
 """
 
 
-def _window_counts_sql(length: int, time_column: str = "created_at") -> str:
+# Posts that reached the feed within a minute.
+ON_TIME_POSTS = "(SELECT * FROM posts WHERE received_at <= created_at + INTERVAL 1 MINUTE)"
+
+
+def _window_counts_sql(length: int, time_column: str = "created_at", posts: str = "posts") -> str:
     return f"""
   SELECT w AS ws, tag, count(*) AS count FROM (
     SELECT unnest(generate_series(
              (floor(epoch_us({time_column}) / 2000000) * 2)::BIGINT - {length - 2},
              (floor(epoch_us({time_column}) / 2000000) * 2)::BIGINT, 2)) AS w, tag
-    FROM (SELECT {time_column}, unnest(string_split(text, ' ')) AS tag FROM posts)
+    FROM (SELECT {time_column}, unnest(string_split(text, ' ')) AS tag FROM {posts})
     WHERE starts_with(tag, '#'))
   GROUP BY w, tag"""
 
 
-def _trending_sql(length: int, time_column: str = "created_at") -> str:
+def _trending_sql(length: int, time_column: str = "created_at", posts: str = "posts") -> str:
     return f"""
 SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + {length}) AS window_end,
        CAST(rank AS INTEGER) AS rank, tag, count FROM (
   SELECT ws, tag, count, row_number() OVER (PARTITION BY ws ORDER BY count DESC, tag) AS rank
-  FROM ({_window_counts_sql(length, time_column)}))
+  FROM ({_window_counts_sql(length, time_column, posts)}))
 WHERE rank <= 10
 """
 
@@ -173,10 +177,15 @@ TRENDING_TAGS_60S_SQL = _trending_sql(60)
 TRENDING_TAGS_10S_SQL = _trending_sql(10)
 TRENDING_TAGS_BY_ARRIVAL_SQL = _trending_sql(60, "received_at")
 
-# Rankings of the windows a watermark one minute behind the newest post has closed.
+# Rankings of the windows that a watermark one minute behind the newest post has closed.
 TRENDING_TAGS_LIVE_SQL = f"""
-SELECT * FROM ({_trending_sql(60)})
-WHERE window_end <= (SELECT max(created_at) FROM posts) - INTERVAL 1 MINUTE
+SELECT * FROM ({_trending_sql(60, posts=ON_TIME_POSTS)})
+WHERE window_end <= (SELECT max(created_at) FROM {ON_TIME_POSTS}) - INTERVAL 1 MINUTE
+"""
+
+TAG_WINDOW_COUNTS_ON_TIME_SQL = f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 60) AS window_end, tag, count
+FROM ({_window_counts_sql(60, posts=ON_TIME_POSTS)})
 """
 
 TAG_WINDOW_TOTALS_SQL = " UNION ALL ".join(

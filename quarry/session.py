@@ -3,13 +3,12 @@
 Stream checkpoints, per-batch outputs, typed tables and quarantines go to a
 fresh sub-folder of the shared folder named by ``spark.checkpoint.dir``. On a
 cluster that setting must point at storage every executor can reach; a local
-session without it gets a private temporary folder so that tests and
-single-machine runs work unchanged.
+session without it gets a folder of its own under the warehouse folder
+(``spark.sql.warehouse.dir``), so single-machine runs work unchanged.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder; set a temporary one only for local sessions."""
+    """The session's shared folder; a local session without one gets it under its warehouse folder."""
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if root:
         return root.rstrip("/")
@@ -27,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at storage shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="quarry-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quarry-{uuid.uuid4().hex[:12]}"
     spark.conf.set(CHECKPOINT_SETTING, root)
     spark.sparkContext.setCheckpointDir(root)
     return root

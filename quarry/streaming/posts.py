@@ -6,9 +6,9 @@ totals are batch queries over those pane counts, so a post counts in its
 windows however late it arrives, and a window's ranking is written once,
 after the stream has caught up.
 
-``tag_window_counts_watermarked`` is the other policy: a stateful windowed
-count with a watermark, which emits each window once when the watermark
-passes its end and drops posts that arrive later than the allowed lateness.
+``tag_window_counts_watermarked`` and ``trending_tags_live`` leave out posts
+that reached the feed later than an allowed lateness. That depends on the
+post's own two times, so the result is the same however the files arrive.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.windows import window_bounds
 from quarry.plans import trends
 from quarry.session import fresh_folder, table_path
 from quarry.sources.tables import POSTS_SCHEMA
@@ -148,10 +149,15 @@ def tag_counts_running_job(spark: SparkSession, folder: str, work: str | None =
     return trends.tag_totals(_panes_from_table(spark, folder, work, "created_at"))
 
 
+def on_time(posts: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """The posts that reached the feed at most ``lateness`` after they were written; one without either time is late."""
+    return posts.where(F.col("received_at") <= F.col("created_at") + F.expr(f"interval '{lateness}'"))
+
+
 def watermarked_window_counts(posts: DataFrame, lateness: str = "1 minute", length: str = "60 seconds",
                               slide: str = "2 seconds", time_column: str = "created_at") -> DataFrame:
-    """Per-window tag counts that drop posts later than ``lateness`` behind the newest post."""
-    tags = posts.withWatermark(time_column, lateness).select(
+    """Counts per window and tag of the posts that were on time, each final once the newest post is ``lateness`` ahead."""
+    tags = on_time(posts, lateness).withWatermark(time_column, lateness).select(
         time_column, F.explode(trends.hashtags_in(F.col("text"))).alias("tag")
     )
     return (
@@ -201,19 +207,13 @@ def trending_tags_live_job(spark: SparkSession, folder: str, lateness: str = "1
 
 def tag_window_counts_watermarked_job(spark: SparkSession, folder: str, lateness: str = "1 minute",
                                       work: str | None = None) -> DataFrame:
-    """Watermarked window counts written by the exactly-once file sink; windows still open are not shown.
+    """Counts per 60 s window and tag, without the posts that came later than ``lateness``.
 
-    Give the same ``work`` folder again to resume from saved progress.
+    Every window is there, the last ones included. Give the same ``work``
+    folder again to resume from saved progress.
     """
     work = work or fresh_folder(spark, "tag_window_counts_watermarked")
-    posts = stream_table(spark, table_path(folder, "posts"), POSTS_SCHEMA)
-    query = (
-        watermarked_window_counts(posts, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work}/counts")
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/counts")
+    posts = on_time(read_posts(spark, table_path(folder, "posts")), lateness)
+    stream_tag_panes(posts, f"{work}/panes", f"{work}/checkpoint")
+    counts = trends.window_tag_counts(pane_partials(spark, f"{work}/panes"), 60)
+    return counts.select(*window_bounds(F.col("window_start"), 60), "tag", "count")

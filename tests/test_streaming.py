@@ -125,6 +125,17 @@ def test_watermark_drops_posts_later_than_allowed(spark, scratch):
     assert counts.where(F.col("tag") == "#a").count() > 0
 
 
+def test_lateness_does_not_depend_on_how_posts_arrive(spark, scratch):
+    # Posts made up for the test: one an hour late, one exactly a minute late, one without an arrival time.
+    times = [(1, 0, 1, "#a"), (2, 3600, 3601, "#a"), (3, 2, 3602, "#late"), (4, 4, 64, "#edge"), (5, 5, None, "#none")]
+    at = lambda s: None if s is None else T0 + dt.timedelta(seconds=s)
+    posts = spark.createDataFrame([(i, at(c), at(r), 1, None, t) for i, c, r, t in times], POSTS_SCHEMA)
+    posts.coalesce(1).write.parquet(f"{scratch}/one/posts.parquet")
+    posts.repartition(5, "post_id").write.parquet(f"{scratch}/many/posts.parquet")
+    one, many = (sorted(map(tuple, ps.tag_window_counts_watermarked_job(spark, f"{scratch}/{f}").collect())) for f in ("one", "many"))
+    assert one == many and len(one) == 30 * 3 and {r[2] for r in one} == {"#a", "#edge"}
+
+
 def test_compaction_keeps_totals_and_reads_only_later_batches(spark, scratch):
     out = f"{scratch}/partials"
     write = batches.batch_writer(out, lambda df: df)

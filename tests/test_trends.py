@@ -77,6 +77,8 @@ SQL_CASES = [
     ("trending_tags_10s", ps.trending_tags_10s_job, tr.TRENDING_TAGS_10S_SQL),
     ("trending_tags_by_arrival", ps.trending_tags_by_arrival_job, tr.TRENDING_TAGS_BY_ARRIVAL_SQL),
     ("tag_window_totals", ps.tag_window_totals_job, tr.TAG_WINDOW_TOTALS_SQL),
+    ("trending_tags_live", ps.trending_tags_live_job, tr.TRENDING_TAGS_LIVE_SQL),
+    ("tag_window_counts_watermarked", ps.tag_window_counts_watermarked_job, tr.TAG_WINDOW_COUNTS_ON_TIME_SQL),
     ("tag_counts_running", ps.tag_counts_running_job, tr.TAG_COUNTS_RUNNING_SQL),
 ]
 
