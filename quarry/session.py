@@ -26,10 +26,7 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at storage shared by all executors"
         )
-    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quarry-{uuid.uuid4().hex[:12]}"
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quarry-{spark.sparkContext.applicationId}"
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
