@@ -88,11 +88,11 @@ def groups_within(points: np.ndarray, reach: int, leaf_size: int = 512) -> np.nd
             near = np.bitwise_count(points[members[at : at + BLOCK], None] ^ points[members[None, at:]]) <= reach
             a, b = np.nonzero(near)
             a, b = members[a + at], members[b + at]
-            group = _merge(group, a[a != b], b[a != b])
+            group = merge_groups(group, a[a != b], b[a != b])
     return group
 
 
-def _merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def merge_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Unite the groups of a[i] and b[i]; every point then names the first point of its group."""
     while len(a):
         low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])

@@ -155,3 +155,20 @@ def test_changed_lines_are_found(spark):
     out = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
     assert out[1] and out[2] == "short" and out[3] == "A new line of five words\nshort"
     assert fuzzy_lines.similar(" ".join(words), changed) and not fuzzy_lines.similar("abcdef", "uvwxyz")
+
+
+def test_lines_with_one_word_in_ten_changed_are_found(spark):
+    # Invented words; each line of the first text has a changed copy in the second.
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(3, 9)))
+    lines, changed = [], []
+    for i in range(300):
+        line = [word() for _ in range(10 + i % 51)]
+        lines.append(" ".join(line))
+        for at in rng.choice(len(line), len(line) // 10, replace=False):
+            line[at] = word()
+        changed.append(" ".join(line))
+    assert all(map(fuzzy_lines.similar, lines, changed))
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
+    out = {r.doc_id: r.n for r in fuzzy_lines.drop_repeated_lines(docs, removed="n").collect()}
+    assert out[1] == 0 and out[2] >= 0.97 * len(lines)
