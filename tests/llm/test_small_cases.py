@@ -172,3 +172,8 @@ def test_lines_with_one_word_in_ten_changed_are_found(spark):
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
     out = {r.doc_id: r.n for r in fuzzy_lines.drop_repeated_lines(docs, removed="n").collect()}
     assert out[1] == 0 and out[2] >= 0.97 * len(lines)
+
+
+def test_short_lines_and_scripts_without_spaces_repeat_too(spark):
+    docs = spark.createDataFrame([(1, "Read more\n今天天气很好我们去公园散步吧\n---\n"), (2, "Read more\n今天天气很好我们去公园散步吧\n---\nnew")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()}[2] == "---\nnew"
