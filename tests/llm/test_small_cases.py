@@ -153,7 +153,7 @@ def test_changed_lines_are_found(spark):
     changed = " ".join([*words[:60], "other", *words[61:]])
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words).upper() + "!\nshort"), (3, "A new line of five words\nshort"), (4, changed)], "doc_id long, text string")
     out = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
-    assert out[1] and out[2] == "short" and out[3] == "A new line of five words\nshort"
+    assert out[1] and out[2] == "short" and out[3] == "A new line of five words"
     assert fuzzy_lines.similar(" ".join(words), changed) and not fuzzy_lines.similar("abcdef", "uvwxyz")
 
 
@@ -177,3 +177,9 @@ def test_lines_with_one_word_in_ten_changed_are_found(spark):
 def test_short_lines_and_scripts_without_spaces_repeat_too(spark):
     docs = spark.createDataFrame([(1, "Read more\n今天天气很好我们去公园散步吧\n---\n"), (2, "Read more\n今天天气很好我们去公园散步吧\n---\nnew")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()}[2] == "---\nnew"
+
+
+def test_lines_that_differ_in_digits_or_marks_stay(spark):
+    table = "12 34 56 78 90 12 34 56\n11 22 33 44 55 66 77 88\na + b + c + d + e + f + g\na * b - c / d % e & f | g"
+    docs = spark.createDataFrame([(1, table)], "doc_id long, text string")
+    assert fuzzy_lines.drop_repeated_lines(docs).first().text == table
