@@ -23,16 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from quarry.llm.tokens import KnownPieces, encode_all
 from quarry.llm.textarrays import Texts, byte_set, running, slices
 from quarry.session import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
 # The vocabulary's split pattern: contractions, then words, numbers and marks with the blank before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A text is encoded in parts of about this many bytes, so a very long one does not need room for all its tokens at once.
-PART_BYTES = 1 << 18
-
-ENCODED_TYPE = "struct<ids: binary, starts: binary, ends: binary>"
+# Distinct words, with the blanks before them, that a worker remembers.
+KNOWN_PIECES = 1_000_000
 
 _BLANKS = byte_set(" \t\n\r")
 _PRINTED = byte_set("".join(map(chr, range(0x21, 0x7F))))
@@ -69,6 +68,7 @@ class ByteTokenizer:
         self.tokenizer = Tokenizer(models.BPE(vocab={spell(t): r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(pattern), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.words = KnownPieces(lambda pieces: encode_all(self.tokenizer, pieces), KNOWN_PIECES)
         # The reversed byte table: the bytes of all tokens in a row, and where each token's bytes begin.
         byte_of = {c: b for b, c in enumerate(letters)}
         spelled = [self.tokenizer.id_to_token(i) or "" for i in range(max(ranks.values()) + 1)]
@@ -76,29 +76,21 @@ class ByteTokenizer:
         self.begin = running(self.size)[:-1]
         self.bytes = np.frombuffer(bytes(byte_of[c] for token in spelled for c in token), np.uint8)
 
-    def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Some texts at a time: their ids in a row, where each text's ids begin and end, and every id's first and last character."""
-        for texts in slices(column, PART_BYTES):
-            ids, at = self._ids(texts)
-            end = running(self.size[ids])
-            # Characters begun up to each byte; what a token covers follows from its first and its last byte.
-            begun = np.cumsum((texts.data & 0xC0) != 0x80)
-            before = running((texts.data & 0xC0) != 0x80)[texts.offsets[:-1]]
-            before = np.repeat(before, np.diff(at))
-            yield ids, at, begun[end[:-1]] - 1 - before, begun[end[1:] - 1] - before
-
-    def _ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        bounds = _parts(texts)
-        raw = texts.data.tobytes()
-        parts = [raw[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        step = len(parts) if len(raw) <= 2 * PART_BYTES else 1
-        found = [
-            e.ids for i in range(0, len(parts), step or 1)
-            for e in self.tokenizer.encode_batch_fast(parts[i : i + step], add_special_tokens=False)
-        ]
-        ends = running(np.fromiter(map(len, found), np.int64, len(found)))
-        ids = np.fromiter((i for ids in found for i in ids), np.int64, ends[-1])
-        return ids, ends[np.searchsorted(bounds, texts.offsets)]
+    def encode(self, column: pa.Array) -> Iterator[tuple[Texts, np.ndarray, np.ndarray]]:
+        """Some texts at a time, their ids in a row, and where each text's ids begin and end."""
+        for texts in slices(column):
+            yield texts, *self.words.tokenize(texts, *_pieces(texts))
+
+    def characters(self, texts: Texts, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every id the first character that it covers a byte of, the one after the last, and whether it splits one.
+
+        Characters are counted through all ``texts``.
+        """
+        ends = running(self.size[ids])
+        begins = (texts.data & 0xC0) != 0x80
+        character = np.cumsum(begins) - 1
+        whole = np.append(begins, True)
+        return character[ends[:-1]], character[ends[1:] - 1] + 1, ~(whole[ends[:-1]] & whole[ends[1:]])
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids in a row, and where each id's bytes begin and end."""
@@ -106,13 +98,17 @@ class ByteTokenizer:
         return self.bytes[np.repeat(self.begin[ids] - ends[:-1], self.size[ids]) + np.arange(ends[-1])], ends
 
 
-def _parts(texts: Texts) -> np.ndarray:
-    """Bounds of the texts, with long ones cut where a word ends before a blank: no match of the pattern crosses that."""
-    if len(texts.data) <= 2 * PART_BYTES:
-        return texts.offsets if (np.diff(texts.offsets) > 0).all() else np.unique(texts.offsets)
-    breaks = np.flatnonzero(_PRINTED[texts.data[:-1]] & _BLANKS[texts.data[1:]]) + 1
-    wanted = np.searchsorted(breaks, np.arange(PART_BYTES, len(texts.data), PART_BYTES))
-    return np.union1d(texts.offsets, breaks[wanted[wanted < len(breaks)]])
+def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of the words with the blanks before them; no match of the split pattern crosses their bounds.
+
+    That holds where something printed stands before a blank. Beyond ASCII only
+    two-byte characters from U+00C0 on count as printed, none of them is white space.
+    """
+    data = texts.data
+    printed = _PRINTED[data]
+    printed[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    bounds = np.unique(np.concatenate([texts.offsets, np.flatnonzero(printed[:-1] & _BLANKS[data[1:]]) + 1]))
+    return bounds[:-1], bounds[1:]
 
 
 @lru_cache(maxsize=2)
@@ -122,22 +118,41 @@ def byte_tokenizer(path: str) -> ByteTokenizer:
 
 
 def encoded(text: str | Column, ranks: str) -> Column:
-    """A text's token ``ids`` and each token's first and past-the-last character (``starts``, ``ends``).
+    """A text's token ``ids``, as little-endian 32-bit integers in a row, and ``n_split``, how many of them split a character.
 
-    All three are little-endian 32-bit integers in a row. ``ranks`` is the path
-    of the vocabulary on every worker. A null or empty text has no tokens, and
-    strings that look like special tokens are ordinary text. A text is encoded
-    whole, however long; equal texts have equal ids.
+    ``ranks`` is the path of the vocabulary on every worker. A null or empty
+    text has no tokens, and strings that look like special tokens are ordinary
+    text. A text is encoded whole, however long; equal texts have equal ids.
     """
 
-    @F.arrow_udf(ENCODED_TYPE)
-    def of(texts: pa.Array) -> pa.Array:
-        columns = [[], [], []]
-        for ids, at, starts, ends in byte_tokenizer(ranks).encode(texts):
-            for column, values in zip(columns, (ids, starts, ends), strict=True):
-                raw = values.astype("<u4").tobytes()
-                column += [raw[4 * a : 4 * b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-        return pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in columns], ["ids", "starts", "ends"])
+    @F.arrow_udf("struct<ids: binary, n_split: long>")
+    def of(column: pa.Array) -> pa.Array:
+        known, found, split = byte_tokenizer(ranks), [], [np.zeros(0, np.int64)]
+        for texts, ids, at in known.encode(column):
+            raw = ids.astype("<u4").tobytes()
+            found += [raw[4 * a : 4 * b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+            split.append(np.diff(running(known.characters(texts, ids)[2])[at]))
+        return pa.StructArray.from_arrays([pa.array(found, pa.binary()), pa.array(np.concatenate(split))], ["ids", "n_split"])
+
+    return of(text)
+
+
+def token_spans(text: str | Column, ranks: str) -> Column:
+    """For each token of a text the first character it covers and the one after the last (``start``, ``end``).
+
+    Tokens that split a character all name it.
+    """
+
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def of(column: pa.Array) -> pa.Array:
+        known, spans, counts = byte_tokenizer(ranks), [np.zeros((2, 0), np.int32)], [np.zeros(0, np.int64)]
+        for texts, ids, at in known.encode(column):
+            start, end, _ = known.characters(texts, ids)
+            before = np.repeat(running((texts.data & 0xC0) != 0x80)[texts.offsets[:-1]], np.diff(at))
+            spans.append(np.stack([start - before, end - before]).astype(np.int32))
+            counts.append(np.diff(at))
+        pairs = pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(spans, axis=1))), ["start", "end"])
+        return pa.ListArray.from_arrays(pa.array(running(np.concatenate(counts)).astype(np.int32)), pairs)
 
     return of(text)
 
@@ -151,8 +166,8 @@ def decoded(ids: str | Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def of(column: pa.Array) -> pa.Array:
-        found = [None if v is None else byte_tokenizer(ranks).decode(np.frombuffer(v, "<u4"))[0].tobytes() for v in column.to_pylist()]
-        return pa.array(found, pa.binary())
+        decode = byte_tokenizer(ranks).decode
+        return pa.array([decode(np.frombuffer(v.as_buffer(), "<u4"))[0].tobytes() if v.is_valid else None for v in column], pa.binary())
 
     return of(ids)
 
@@ -168,10 +183,10 @@ def decoded_text(ids: str | Column, ranks: str) -> Column:
 
 
 def byte_tokens_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document the number of tokens, and digests of its ids and of the bytes they decode to."""
+    """Per document the number of tokens, digests of its ids and of the bytes they decode to, and how many tokens split a character."""
     docs = spark.read.parquet(table_path(tables, "documents"))
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    ids = docs.select("doc_id", encoded("text", ranks)["ids"].alias("ids"))
+    ids = docs.select("doc_id", encoded("text", ranks).alias("e")).select("doc_id", "e.*")
     return ids.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"))
+        F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"), "n_split")

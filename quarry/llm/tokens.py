@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -22,24 +23,16 @@ from quarry.llm.textarrays import WHITE, Texts, byte_set, running, slices
 KNOWN_WORDS = 4_000_000
 
 _LETTERS = byte_set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
-_STOPS = byte_set(".,;:!?|)")
+# Not the bar: it ends the vocabulary's special tokens, which must stay whole.
+_STOPS = byte_set(".,;:!?)")
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
-class WordTokenizer:
-    """``tokenize`` gives the ids and their offsets for a column of texts.
-
-    It needs a tokenizer file that lower-cases, drops white space and takes a
-    run of letters as one word, as CLIP-style byte-pair vocabularies do.
-    """
+class KnownPieces:
+    """Token ids of pieces of text; each distinct piece goes through ``encode`` once while it is remembered."""
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.whole = Tokenizer.from_file(path)
-        # A run of Latin letters is one word already: only its case and merges are left to do.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = normalizers.Lowercase()
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = KNOWN_WORDS):
+        self.encode, self.most = encode, most
         self._forget()
 
     def _forget(self) -> None:
@@ -48,40 +41,27 @@ class WordTokenizer:
         self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def tokenize(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and where each text's ids begin and end; a null text has none."""
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for texts in slices(column):
-            got, sizes = self._tokenize(texts)
-            ids.append(got)
-            counts.append(sizes)
-        return np.concatenate(ids), running(np.concatenate(counts))
-
-    def _tokenize(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        start, end = _pieces(texts)
-        words, first, which = np.unique(texts.hashes(start, end), return_index=True, return_inverse=True)
-        place = np.searchsorted(self.known, words)
-        new = np.ones(len(words), bool)
+    def tokenize(self, texts: Texts, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and where each text's ids begin and end."""
+        pieces, first, which = np.unique(texts.hashes(start, end), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.known, pieces)
+        new = np.ones(len(pieces), bool)
         inside = place < len(self.known)
-        new[inside] = self.known[place[inside]] != words[inside]
+        new[inside] = self.known[place[inside]] != pieces[inside]
         if new.any():
             raw, at = texts.data.tobytes(), first[new]
-            self._learn(words[new], [raw[a:b].decode() for a, b in zip(start[at], end[at], strict=True)])
-            place = np.searchsorted(self.known, words)
+            self._learn(pieces[new], [raw[a:b].decode() for a, b in zip(start[at], end[at], strict=True)])
+            place = np.searchsorted(self.known, pieces)
         place = place[which]
         sizes = self.size[place]
         ends = running(sizes)
         ids = self.ids[np.repeat(self.at[place] - ends[:-1], sizes) + np.arange(ends[-1])]
-        counts = np.diff(ends[np.searchsorted(start, texts.offsets)])
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.most:
             self._forget()
-        return ids, counts
+        return ids, ends[np.searchsorted(start, texts.offsets)]
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        plain = [_LATIN.fullmatch(w) is not None for w in words]
-        of = {True: iter(self._encode(self.letters, [w for w, p in zip(words, plain, strict=True) if p])),
-              False: iter(self._encode(self.whole, [w for w, p in zip(words, plain, strict=True) if not p]))}
-        found = [next(of[p]) for p in plain]
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        found = self.encode(pieces)
         size = np.fromiter(map(len, found), np.int64, len(found))
         at = len(self.ids) + running(size)[:-1]
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, size.sum())])
@@ -90,9 +70,41 @@ class WordTokenizer:
         self.known = known[order]
         self.at, self.size = np.concatenate([self.at, at])[order], np.concatenate([self.size, size])[order]
 
-    @staticmethod
-    def _encode(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+class WordTokenizer:
+    """``tokenize`` gives the ids and their offsets for a column of texts.
+
+    It needs a tokenizer file that lower-cases, drops white space and takes a
+    run of letters as one word, as CLIP-style byte-pair vocabularies do.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.whole = Tokenizer.from_file(path)
+        # A run of Latin letters is one word already: only its case and merges are left to do.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Lowercase()
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words = KnownPieces(self._encode_words)
+
+    def tokenize(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where each text's ids begin and end; a null text has none."""
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for texts in slices(column):
+            got, at = self.words.tokenize(texts, *_pieces(texts))
+            ids.append(got)
+            counts.append(np.diff(at))
+        return np.concatenate(ids), running(np.concatenate(counts))
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        plain = [_LATIN.fullmatch(w) is not None for w in words]
+        of = {True: iter(encode_all(self.letters, [w for w, p in zip(words, plain, strict=True) if p])),
+              False: iter(encode_all(self.whole, [w for w, p in zip(words, plain, strict=True) if not p]))}
+        return [next(of[p]) for p in plain]
+
+
+def encode_all(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
