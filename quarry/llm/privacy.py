@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import quoted
+from quarry.llm.frames import free_name, quoted
 from quarry.llm.textarrays import BLANK, FOLD, Texts, slices
 from quarry.session import stored, table_path
 
@@ -71,7 +71,7 @@ def _luhn(digits: str) -> bool:
 def personal_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all personal data that the patterns find, in order."""
     found = [(a, 0, b) for a, b in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and _luhn(digits):
@@ -177,8 +177,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span replaced by its kind in angle brackets and disclosing terms taken out."""
-    found = find_personal_data(docs).select(F.col("row").alias("found_row"), "spans").dropDuplicates(["found_row"])
+    """``docs`` with every span replaced by its kind in angle brackets and disclosing terms taken out.
+
+    All rows and columns stay, whatever the columns are called. A null text
+    stays null, an empty one empty, and repeated rows are redacted alike.
+    Where spans overlap the first one counts. Texts are redacted whole.
+    """
+    row, spans = free_name(docs, "found_row"), free_name(docs, "spans")
+    found = find_personal_data(docs).select(F.col("row").alias(row), F.col("spans").alias(spans)).dropDuplicates([row])
 
     def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
@@ -191,8 +197,8 @@ def redact(docs: DataFrame) -> DataFrame:
             out.append(text and "".join(parts) + text[done:])
         return pa.array(out, pa.string())
 
-    joined = docs.join(found, F.xxhash64("doc_id", "text") == F.col("found_row"))
-    text = F.arrow_udf(replace, "string")("text", "spans").alias("text")
+    joined = docs.join(found, F.xxhash64("doc_id", "text") == F.col(row))
+    text = F.arrow_udf(replace, "string")("text", spans).alias("text")
     return joined.select(*(text if c == "text" else q for c, q in zip(docs.columns, quoted(docs), strict=True)))
 
 

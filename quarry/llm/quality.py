@@ -268,4 +268,5 @@ def quality_rules_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its rule statistics, whether a fixed rule rejects it, and whether it is kept."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables, "labels"))
-    return quality_verdicts(docs, labels).select("doc_id", "quality.*")
+    columns = [f"quality.{c}" for c in (*COUNTS, "base_failed", "kept", "path_length")]
+    return quality_verdicts(docs, labels).select("doc_id", *columns)

@@ -124,6 +124,14 @@ def test_personal_data_and_redaction(docs):
     assert text[9] == "Write to <email> or <phone> now" and text[0] is None
 
 
+def test_redaction_of_long_numbers_and_clashing_columns(spark):
+    # Addresses made up for the test.
+    texts = ["0" * 5000 + ".1.1.1", "at 010.0.0.1 now", "1.2.3." + "9" * 5000]
+    docs = spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], "doc_id long, text string, spans string, found_row string")
+    out = privacy.redact(docs).orderBy("doc_id").collect()
+    assert [r.text for r in out] == ["<ip>", "at <ip> now", texts[2]] and {(r.spans, r.found_row) for r in out} == {("own", "own")}
+
+
 def test_terms_that_give_data_away(spark):
     # Invented numbers, each after the same telling word.
     lines = [f"{'filler text ' * 30} hotline +1 555 {i:03d} 7788 closes" for i in range(100, 130)]
