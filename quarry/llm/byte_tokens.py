@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from quarry.llm.tokens import KnownPieces, encode_all
@@ -117,24 +118,65 @@ def byte_tokenizer(path: str) -> ByteTokenizer:
     return ByteTokenizer(path)
 
 
-def encoded(text: str | Column, ranks: str) -> Column:
-    """A text's token ``ids``, as little-endian 32-bit integers in a row, and ``n_split``, how many of them split a character.
+def _packed(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column of one value for each two neighbouring ``ends``, which count bytes of ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data.tobytes())])
 
-    ``ranks`` is the path of the vocabulary on every worker. A null or empty
-    text has no tokens, and strings that look like special tokens are ordinary
-    text. A text is encoded whole, however long; equal texts have equal ids.
+
+def encoded(docs: DataFrame, ranks: str, column: str = "text", split: str | None = None) -> DataFrame:
+    """``docs`` with the texts of ``column`` replaced by their token ids, little-endian 32-bit integers in a row.
+
+    ``ranks`` is the path of the vocabulary on every worker. ``split`` names a
+    column to add with the number of tokens that split a character. A null or
+    empty text has no tokens, and strings that look like special tokens are
+    ordinary text. A text is encoded whole, however long; repeated rows and all
+    other columns stay as they are.
+    """
+    at = docs.columns.index(column)
+    schema = T.StructType([T.StructField(column, T.BinaryType()) if i == at else f for i, f in enumerate(docs.schema)])
+    if split:
+        schema = T.StructType([*schema, T.StructField(split, T.LongType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = byte_tokenizer(ranks)
+        for batch in batches:
+            done = 0
+            for texts, ids, ends in known.encode(batch.column(at)):
+                columns = batch.slice(done, len(texts)).columns
+                columns[at] = _packed(ids.astype("<u4"), 4 * ends)
+                if split:
+                    columns.append(pa.array(np.diff(running(known.characters(texts, ids)[2])[ends])))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                done += len(texts)
+
+    return docs.mapInArrow(encode, schema)
+
+
+def decoded(docs: DataFrame, ranks: str, column: str = "text") -> DataFrame:
+    """``docs`` with the token ids of ``column`` replaced by the bytes that they stand for; null has none.
+
+    These are a whole text's bytes if all its ids are there. Ids cut out of a
+    text may begin or end inside a character: ``readable`` shows such bytes.
     """
+    names, at = docs.columns, docs.columns.index(column)
 
-    @F.arrow_udf("struct<ids: binary, n_split: long>")
-    def of(column: pa.Array) -> pa.Array:
-        known, found, split = byte_tokenizer(ranks), [], [np.zeros(0, np.int64)]
-        for texts, ids, at in known.encode(column):
-            raw = ids.astype("<u4").tobytes()
-            found += [raw[4 * a : 4 * b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-            split.append(np.diff(running(known.characters(texts, ids)[2])[at]))
-        return pa.StructArray.from_arrays([pa.array(found, pa.binary()), pa.array(np.concatenate(split))], ["ids", "n_split"])
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = byte_tokenizer(ranks)
+        for batch in batches:
+            done = 0
+            for values in slices(batch.column(at)):
+                data, ends = known.decode(values.data.view("<u4"))
+                columns = batch.slice(done, len(values)).columns
+                columns[at] = _packed(data, ends[values.offsets // 4])
+                yield pa.RecordBatch.from_arrays(columns, names)
+                done += len(values)
 
-    return of(text)
+    return docs.mapInArrow(decode, docs.schema)
+
+
+def readable(data: str | Column) -> Column:
+    """Decoded bytes as text, with U+FFFD for what is only part of a character."""
+    return F.make_valid_utf8(F.col(data).cast("string") if isinstance(data, str) else data.cast("string"))
 
 
 def token_spans(text: str | Column, ranks: str) -> Column:
@@ -157,36 +199,10 @@ def token_spans(text: str | Column, ranks: str) -> Column:
     return of(text)
 
 
-def decoded(ids: str | Column, ranks: str) -> Column:
-    """The bytes that token ids stand for; ``ids`` as ``encoded`` gives them, null gives null.
-
-    They are a whole text's bytes if all its ids are there. Ids cut out of a
-    text may begin or end inside a character, which ``decoded_text`` shows.
-    """
-
-    @F.arrow_udf("binary")
-    def of(column: pa.Array) -> pa.Array:
-        decode = byte_tokenizer(ranks).decode
-        return pa.array([decode(np.frombuffer(v.as_buffer(), "<u4"))[0].tobytes() if v.is_valid else None for v in column], pa.binary())
-
-    return of(ids)
-
-
-def decoded_text(ids: str | Column, ranks: str) -> Column:
-    """The text of token ids, with U+FFFD for each character that is only there in part."""
-
-    @F.arrow_udf("string")
-    def of(column: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else v.decode("utf-8", "replace") for v in column.to_pylist()], pa.string())
-
-    return of(decoded(ids, ranks))
-
-
 def byte_tokens_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per document the number of tokens, digests of its ids and of the bytes they decode to, and how many tokens split a character."""
-    docs = spark.read.parquet(table_path(tables, "documents"))
+    docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    ids = docs.select("doc_id", encoded("text", ranks).alias("e")).select("doc_id", "e.*")
-    return ids.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"), "n_split")
+    ids = encoded(docs, ranks, split="n_split").select(
+        "doc_id", (F.octet_length("text") / 4).cast("long").alias("n_tokens"), F.sha2("text", 256).alias("ids_sha256"), "text", "n_split")
+    return decoded(ids, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "n_split")

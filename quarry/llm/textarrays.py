@@ -128,11 +128,11 @@ class Texts:
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
-    """The texts of a string column in order, in pieces of about ``limit`` bytes; null reads as empty.
+    """The values of a string or binary column in order, in pieces of about ``limit`` bytes; null reads as empty.
 
     A text longer than the limit is a piece of its own: no text is cut.
     """
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
