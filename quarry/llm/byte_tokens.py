@@ -138,9 +138,8 @@ def encoded(docs: DataFrame, ranks: str, column: str = "text", split: str | None
         schema = T.StructType([*schema, T.StructField(split, T.LongType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = byte_tokenizer(ranks)
         for batch in batches:
-            done = 0
+            known, done = byte_tokenizer(ranks), 0
             for texts, ids, ends in known.encode(batch.column(at)):
                 columns = batch.slice(done, len(texts)).columns
                 columns[at] = _packed(ids.astype("<u4"), 4 * ends)
@@ -161,9 +160,8 @@ def decoded(docs: DataFrame, ranks: str, column: str = "text") -> DataFrame:
     names, at = docs.columns, docs.columns.index(column)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = byte_tokenizer(ranks)
         for batch in batches:
-            done = 0
+            known, done = byte_tokenizer(ranks), 0
             for values in slices(batch.column(at)):
                 data, ends = known.decode(values.data.view("<u4"))
                 columns = batch.slice(done, len(values)).columns
