@@ -173,6 +173,9 @@ WHERE rank <= 10
 """
 
 
+# Every post once; rows with the same post_id are copies.
+POSTS_ARCHIVE_SQL = "SELECT DISTINCT ON (post_id) * FROM posts"
+
 TRENDING_TAGS_60S_SQL = _trending_sql(60)
 TRENDING_TAGS_10S_SQL = _trending_sql(10)
 TRENDING_TAGS_BY_ARRIVAL_SQL = _trending_sql(60, "received_at")

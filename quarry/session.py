@@ -53,13 +53,15 @@ def table_path(folder: str, name: str) -> str:
 # Settings for large inputs, applied by the command-line runner where the
 # submitter left them unset. Adaptive execution re-plans from real sizes: it
 # coalesces small shuffle partitions, splits skewed join partitions, and turns
-# joins whose built side proves small into broadcast joins.
+# joins whose built side proves small into broadcast joins. Streams keep their
+# state on the executors' disks instead of in memory.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

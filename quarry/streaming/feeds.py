@@ -1,7 +1,7 @@
 """Long-running feeds: a stream over a landing folder, and its result so far.
 
-Each feed keeps its progress and its output in one work folder:
-``<work>/checkpoint`` and ``<work>/out``. Starting a feed again with the same
+Each feed keeps its progress and its running totals in one work folder, under
+``<work>/checkpoint``, and what it writes under ``<work>/out``. Starting a feed again with the same
 work folder resumes where it stopped, without losing or repeating input.
 ``FEEDS[name].current(spark, work)`` reads the result so far while the feed
 runs or after it stopped.
@@ -23,7 +23,7 @@ from quarry.plans import trends
 from quarry.sources import lines as L
 from quarry.sources.tables import FLIGHT_COLUMNS, FLIGHT_SCHEMA, LINES_SCHEMA
 from quarry.streaming import flights, posts, words
-from quarry.streaming.batches import run_batches, stream_table
+from quarry.streaming.running import stream_table
 
 # start(spark, source, work, trigger, keywords) -> the running query; current(spark, work) -> result.
 Start = Callable[..., StreamingQuery]
@@ -48,7 +48,7 @@ def _checkpoint(work: str) -> str:
 
 
 def _start_word_counts(spark, source, work, trigger, keywords):
-    return words.stream_word_counts(stream_table(spark, source, LINES_SCHEMA), _out(work), _checkpoint(work), trigger)
+    return words.stream_word_counts(stream_table(spark, source, LINES_SCHEMA), _checkpoint(work), trigger)
 
 
 def _start_flight_lines(spark, source, work, trigger, keywords):
@@ -56,13 +56,11 @@ def _start_flight_lines(spark, source, work, trigger, keywords):
 
 
 def _start_delay_rates(spark, source, work, trigger, keywords):
-    return run_batches(stream_table(spark, source, FLIGHT_SCHEMA), _out(work), _checkpoint(work),
-                       flights.delay_partials, trigger, compaction=flights.COMPACTION)
+    return flights.stream_departure_counts(stream_table(spark, source, FLIGHT_SCHEMA), _checkpoint(work), trigger)
 
 
 def _start_tag_panes(spark, source, work, trigger, keywords):
-    return posts.stream_tag_panes(posts.read_posts(spark, source, keywords), _out(work), _checkpoint(work),
-                                  trigger=trigger)
+    return posts.stream_tag_panes(posts.read_posts(spark, source, keywords), _checkpoint(work), trigger=trigger)
 
 
 def _start_live_trending(spark, source, work, trigger, keywords):
@@ -70,14 +68,18 @@ def _start_live_trending(spark, source, work, trigger, keywords):
                                trigger=trigger)
 
 
+def _start_archive(spark, source, work, trigger, keywords):
+    return posts.archive_posts(posts.read_posts(spark, source, keywords), _out(work), _checkpoint(work), trigger)
+
+
 def _trending_so_far(spark: SparkSession, work: str) -> DataFrame:
-    return trends.trending(trends.window_tag_counts(posts.pane_partials(spark, _out(work)), 60), 60)
+    return trends.trending(trends.window_tag_counts(posts.pane_counts(spark, _checkpoint(work)), 60), 60)
 
 
 FEEDS: dict[str, Feed] = {
     "word_counts": Feed(
         _start_word_counts,
-        lambda spark, work: words.current_word_counts(spark, _out(work)),
+        lambda spark, work: words.current_word_counts(spark, _checkpoint(work)),
         "occurrences of every word of arriving text lines",
     ),
     "flight_lines": Feed(
@@ -87,12 +89,12 @@ FEEDS: dict[str, Feed] = {
     ),
     "delay_rates": Feed(
         _start_delay_rates,
-        lambda spark, work: flights.current_delay_rates(spark, _out(work)),
+        lambda spark, work: flights.current_delay_rates(spark, _checkpoint(work)),
         "per-origin late-departure percentage above 50 over arriving flight rows",
     ),
     "tag_counts": Feed(
         _start_tag_panes,
-        lambda spark, work: trends.tag_totals(posts.pane_partials(spark, _out(work))),
+        lambda spark, work: trends.tag_totals(posts.pane_counts(spark, _checkpoint(work))),
         "running occurrences per hashtag of arriving posts",
     ),
     "trending_tags": Feed(
@@ -100,6 +102,11 @@ FEEDS: dict[str, Feed] = {
         _trending_so_far,
         "top ten hashtags per 60 s window sliding by 2 s, over every post read so far",
     ),
+    "posts_archive": Feed(
+        _start_archive,
+        lambda spark, work: posts.read_archive(spark, _out(work)),
+        "arriving posts, each once although the feed repeats some",
+    ),
     "live_trending": Feed(
         _start_live_trending,
         lambda spark, work: posts.live_rankings(spark, _out(work)),

@@ -2,9 +2,9 @@
 
 The line load uses the file sink, which commits each batch's files exactly
 once through its own log; rows and quarantined lines go to one output
-partitioned by ``outcome``, as in the batch load. The delay rate keeps
-per-batch (origin, late, known) partials and derives the percentage from
-their sums.
+partitioned by ``outcome``, as in the batch load. The delay rate keeps each
+origin's late and known departures in the stream's state and derives the
+percentage from them.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from quarry.plans.flights import known, late_flag, not_cancelled
 from quarry.session import fresh_folder, table_path
 from quarry.sources import lines as L
 from quarry.sources.tables import FLIGHT_COLUMNS, FLIGHT_SCHEMA, LINES_SCHEMA
-from quarry.streaming.batches import Compaction, read_batches, run_batches, stream_table
+from quarry.streaming.running import keep_totals, read_totals, run, stream_table
 
-PARTIAL_SCHEMA = T.StructType(
+DELAYS_SCHEMA = T.StructType(
     [
         T.StructField("Origin", T.StringType()),
         T.StructField("late", T.LongType()),
@@ -28,10 +28,6 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
-# Delay partials fold together by origin, summing late and known flights.
-COMPACTION = Compaction(PARTIAL_SCHEMA, ["Origin"], ["late", "known"])
-
-
 def stream_flight_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Load arriving extract lines into ``out`` (partitioned by outcome) with the file sink."""
     load = L.load_flight_lines(lines)
@@ -44,16 +40,7 @@ def stream_flight_lines(lines: DataFrame, out: str, checkpoint: str, trigger: di
         F.when(~ok, F.col("value")).alias("value"),
         "problem",
     )
-    query = (
-        rows.writeStream.format("parquet")
-        .partitionBy("outcome")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(out)
-    )
-    if not trigger:
-        query.awaitTermination()
-    return query
+    return run(rows.writeStream.format("parquet").partitionBy("outcome").option("path", out), checkpoint, trigger)
 
 
 def flight_lines_stream_load_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -64,8 +51,8 @@ def flight_lines_stream_load_job(spark: SparkSession, folder: str, work: str | N
     return L.read_loaded(spark, f"{work}/table", FLIGHT_COLUMNS)
 
 
-def delay_partials(flights: DataFrame) -> DataFrame:
-    """Late and known departures per origin for one batch of flights."""
+def departure_counts(flights: DataFrame) -> DataFrame:
+    """Late and known departures per origin."""
     flag = late_flag("DepDelay")
     return (
         flights.where(not_cancelled() & known("DepDelay"))
@@ -74,12 +61,13 @@ def delay_partials(flights: DataFrame) -> DataFrame:
     )
 
 
-def current_delay_rates(spark: SparkSession, out: str, threshold: float = 50) -> DataFrame:
-    """Per-origin percentage from all partials so far, origins strictly above ``threshold``."""
-    totals = read_batches(spark, out, PARTIAL_SCHEMA).groupBy("Origin").agg(
-        F.sum("late").alias("late"), F.sum("known").alias("known")
-    )
-    return totals.select(
+def stream_departure_counts(flights: DataFrame, checkpoint: str, trigger: dict | None = None):
+    return keep_totals(departure_counts(flights), checkpoint, trigger)
+
+
+def current_delay_rates(spark: SparkSession, checkpoint: str, threshold: float = 50) -> DataFrame:
+    """Per-origin percentage over all flights so far, origins strictly above ``threshold``."""
+    return read_totals(spark, checkpoint, DELAYS_SCHEMA).select(
         "Origin", (F.try_divide(F.col("late"), F.col("known")) * 100).alias("percentageDelay")
     ).where(F.col("percentageDelay") > threshold)
 
@@ -88,6 +76,5 @@ def delay_rate_by_origin_stream_job(spark: SparkSession, folder: str, threshold:
                                     work: str | None = None) -> DataFrame:
     """Running delay rates; give the same ``work`` folder again to resume from saved progress."""
     work = work or fresh_folder(spark, "delay_rate_stream")
-    flights = stream_table(spark, table_path(folder, "flights"), FLIGHT_SCHEMA)
-    run_batches(flights, f"{work}/partials", f"{work}/checkpoint", delay_partials, compaction=COMPACTION)
-    return current_delay_rates(spark, f"{work}/partials", threshold)
+    stream_departure_counts(stream_table(spark, table_path(folder, "flights"), FLIGHT_SCHEMA), f"{work}/checkpoint")
+    return current_delay_rates(spark, f"{work}/checkpoint", threshold)

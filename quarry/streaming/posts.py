@@ -1,10 +1,9 @@
-"""Trending hashtags from a stream of posts.
+"""Streams of posts: an archive without repeats, and trending hashtags.
 
-Each micro-batch is reduced to hashtag counts per (pane, tag) and written
-exactly once (``quarry.streaming.batches``). Window counts, rankings and
-totals are batch queries over those pane counts, so a post counts in its
-windows however late it arrives, and a window's ranking is written once,
-after the stream has caught up.
+Hashtags are counted per (pane, tag) in the stream's state. Window counts,
+rankings and totals are batch queries over those pane counts, so a post counts
+in its windows however late it arrives. A window's ranking is delivered once,
+and again only if late posts changed it.
 
 ``tag_window_counts_watermarked`` and ``trending_tags_live`` leave out posts
 that reached the feed later than an allowed lateness. That depends on the
@@ -13,7 +12,6 @@ post's own two times, so the result is the same however the files arrive.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +22,8 @@ from quarry.operators.windows import window_bounds
 from quarry.plans import trends
 from quarry.session import fresh_folder, table_path
 from quarry.sources.tables import POSTS_SCHEMA
-from quarry.streaming.batches import Compaction, read_batches, run_batches, stream_table
+from quarry.streaming.deliveries import deliver
+from quarry.streaming.running import exists, keep_totals, read_totals, run, stream_table
 
 RANKING_SCHEMA = T.StructType(
     [
@@ -45,38 +44,6 @@ PANES_SCHEMA = T.StructType(
 )
 
 
-# Pane partials fold together by (pane, tag), summing counts.
-COMPACTION = Compaction(PANES_SCHEMA, ["pane", "tag"], ["count"])
-
-
-def stream_tag_panes(posts: DataFrame, out: str, checkpoint: str, time_column: str = "created_at",
-                     keywords: Sequence[str] = (), trigger: dict | None = None):
-    """Run the stream that writes per-batch (pane, tag, count) rows to ``out``."""
-    return run_batches(
-        posts,
-        out,
-        checkpoint,
-        lambda batch: trends.tag_panes(batch, time_column, trends.SLIDE_SECONDS, keywords),
-        trigger,
-        compaction=COMPACTION,
-    )
-
-
-def pane_partials(spark: SparkSession, out: str) -> DataFrame:
-    """The (pane, tag, count) rows of all batches written so far.
-
-    A pane late posts fell into has rows from several batches. Window counts
-    and tag totals sum counts anyway, so they take these rows as they are and
-    skip a shuffle that would first merge each pane.
-    """
-    return read_batches(spark, out, PANES_SCHEMA)
-
-
-def pane_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Pane counts summed over all batches written so far, one row per (pane, tag)."""
-    return pane_partials(spark, out).groupBy("pane", "tag").agg(F.sum("count").cast("bigint").alias("count"))
-
-
 def read_posts(spark: SparkSession, path: str, keywords: Sequence[str] = (),
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The stream of posts landing at ``path``; with ``keywords``, only posts holding one as a word.
@@ -90,29 +57,64 @@ def read_posts(spark: SparkSession, path: str, keywords: Sequence[str] = (),
     return posts.where(trends.keyword_match(F.col("text"), keywords))
 
 
-def _panes_from_table(spark: SparkSession, folder: str, work: str, time_column: str,
-                      keywords: Sequence[str] = ()) -> DataFrame:
-    posts = read_posts(spark, table_path(folder, "posts"), keywords)
-    stream_tag_panes(posts, f"{work}/panes", f"{work}/checkpoint", time_column)
-    return pane_partials(spark, f"{work}/panes")
+# ---------------------------------------------------------------- archive
+
+
+def archive_posts(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Append arriving posts to the parquet table ``out``, each ``post_id`` once.
+
+    The stream remembers every ``post_id`` it has written, without a time
+    limit, so a copy is recognised however much later it arrives, also after a
+    restart. That takes some tens of bytes of state per post.
+    """
+    return run(posts.dropDuplicates(["post_id"]).writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
-def _deliver(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
-    result.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    """The posts archived so far."""
+    if not exists(spark, out):
+        return spark.createDataFrame([], POSTS_SCHEMA)
+    return spark.read.schema(POSTS_SCHEMA).parquet(out)
+
+
+def posts_archive_stream_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The posts without the feed's repeats; give the same ``work`` folder again to append what has arrived since."""
+    work = work or fresh_folder(spark, "posts_archive")
+    archive_posts(read_posts(spark, table_path(folder, "posts")), f"{work}/posts", f"{work}/checkpoint")
+    return read_archive(spark, f"{work}/posts")
+
+
+# ---------------------------------------------------------------- hashtags per window
+
+
+def stream_tag_panes(posts: DataFrame, checkpoint: str, time_column: str = "created_at", trigger: dict | None = None):
+    """Run the stream that counts hashtags per pane of ``SLIDE_SECONDS``."""
+    return keep_totals(trends.tag_panes(posts, time_column), checkpoint, trigger)
+
+
+def pane_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The (pane, tag, count) rows so far."""
+    return read_totals(spark, checkpoint, PANES_SCHEMA)
+
+
+def _panes_from_table(spark: SparkSession, folder: str, work: str, time_column: str = "created_at",
+                      keywords: Sequence[str] = ()) -> DataFrame:
+    stream_tag_panes(read_posts(spark, table_path(folder, "posts"), keywords), f"{work}/checkpoint", time_column)
+    return pane_counts(spark, f"{work}/checkpoint")
 
 
 def trending_tags_job(spark: SparkSession, folder: str, length: int = 60, time_column: str = "created_at",
                       keywords: Sequence[str] = (), work: str | None = None) -> DataFrame:
-    """Top ten tags per sliding window from the posts stream, written once per run.
+    """Top ten tags per sliding window from the posts stream, each window's ranking delivered once.
 
-    The same ``work`` folder resumes: posts counted before are not read again,
-    and the new ranking covers every post so far, late ones included.
+    The same ``work`` folder resumes: posts counted before are not read again.
+    Only the rankings of new windows, and of those that late posts changed,
+    are written to ``<work>/rankings``. The result has every window's latest.
     """
     work = work or fresh_folder(spark, f"trending_{length}s")
     panes = _panes_from_table(spark, folder, work, time_column, keywords)
     ranking = trends.trending(trends.window_tag_counts(panes, length), length)
-    return _deliver(spark, ranking, f"{work}/ranking-{uuid.uuid4().hex[:12]}")
+    return deliver(ranking, f"{work}/rankings", ["window_start", "window_end"], "rank")
 
 
 def trending_tags_60s_job(spark: SparkSession, folder: str, keywords: Sequence[str] = (), work: str | None = None) -> DataFrame:
@@ -133,20 +135,20 @@ def trending_tags_keywords_job(spark: SparkSession, folder: str, keywords: Seque
     return trending_tags_job(spark, folder, 60, keywords=keywords, work=work)
 
 
-def tag_window_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+def tag_window_totals_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Distinct tags and occurrences per 60 s and 10 s window, from one pane stream."""
-    work = fresh_folder(spark, "tag_window_totals")
-    panes = _panes_from_table(spark, folder, work, "created_at")
-    totals = trends.window_totals(trends.window_tag_counts(panes, 60), 60).unionByName(
+    panes = _panes_from_table(spark, folder, work or fresh_folder(spark, "tag_window_totals"))
+    return trends.window_totals(trends.window_tag_counts(panes, 60), 60).unionByName(
         trends.window_totals(trends.window_tag_counts(panes, 10), 10)
     )
-    return _deliver(spark, totals, f"{work}/totals")
 
 
 def tag_counts_running_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Occurrences per tag over the whole stream; the same ``work`` folder resumes from saved progress."""
-    work = work or fresh_folder(spark, "tag_counts_running")
-    return trends.tag_totals(_panes_from_table(spark, folder, work, "created_at"))
+    return trends.tag_totals(_panes_from_table(spark, folder, work or fresh_folder(spark, "tag_counts_running")))
+
+
+# ---------------------------------------------------------------- posts that are on time
 
 
 def on_time(posts: DataFrame, lateness: str = "1 minute") -> DataFrame:
@@ -156,13 +158,18 @@ def on_time(posts: DataFrame, lateness: str = "1 minute") -> DataFrame:
 
 def watermarked_window_counts(posts: DataFrame, lateness: str = "1 minute", length: str = "60 seconds",
                               slide: str = "2 seconds", time_column: str = "created_at") -> DataFrame:
-    """Counts per window and tag of the posts that were on time, each final once the newest post is ``lateness`` ahead."""
+    """Counts per window and tag of the posts that were on time, each final once the newest post is ``lateness`` ahead.
+
+    Tags are counted per pane of one ``slide`` first. Only the counts of closed
+    panes are put into the windows that they belong to, not every tag.
+    """
     tags = on_time(posts, lateness).withWatermark(time_column, lateness).select(
         time_column, F.explode(trends.hashtags_in(F.col("text"))).alias("tag")
     )
+    panes = tags.groupBy(F.window(time_column, slide).alias("pane"), "tag").agg(F.count(F.lit(1)).alias("n"))
     return (
-        tags.groupBy(F.window(time_column, length, slide), "tag")
-        .agg(F.count(F.lit(1)).alias("count"))
+        panes.groupBy(F.window(F.window_time("pane"), length, slide), "tag")
+        .agg(F.sum("n").alias("count"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tag", "count")
     )
 
@@ -172,25 +179,27 @@ def live_trending(posts: DataFrame, out: str, checkpoint: str, length: int = 60,
     """Rank each window's top ``k`` tags once, in the micro-batch where the watermark closes it.
 
     The watermarked window count runs in append mode, so a window reaches the
-    batch function once, whole and final, after the watermark passes its end;
-    the batch ranks its windows and writes them exactly once under
-    ``<out>/batch_id=<id>``. Posts later than ``lateness`` are dropped, and
-    windows still open when the stream stops have no ranking yet. For a live
-    feed, give ``trigger={"processingTime": "2 seconds"}``.
+    batch function once, whole and final. The batch's rankings go to a folder
+    named for the batch; a batch that is repeated after a stop replaces its
+    own. Posts later than ``lateness`` are dropped, and windows still open when
+    the stream stops have no ranking yet. For a live feed, give
+    ``trigger={"processingTime": "2 seconds"}``.
     """
     counts = watermarked_window_counts(posts, lateness, f"{length} seconds",
                                        f"{trends.SLIDE_SECONDS} seconds", time_column)
 
-    def rank(batch: DataFrame) -> DataFrame:
+    def rank(batch: DataFrame, batch_id: int) -> None:
         closed = batch.select(F.unix_seconds("window_start").alias("window_start"), "tag", "count")
-        return trends.trending(closed, length, k)
+        trends.trending(closed, length, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return run_batches(counts, out, checkpoint, rank, trigger)
+    return run(counts.writeStream.foreachBatch(rank), checkpoint, trigger)
 
 
 def live_rankings(spark: SparkSession, out: str) -> DataFrame:
     """Every ranking written so far by ``live_trending``."""
-    return read_batches(spark, out, RANKING_SCHEMA)
+    if not exists(spark, out):
+        return spark.createDataFrame([], RANKING_SCHEMA)
+    return spark.read.schema(RANKING_SCHEMA).parquet(out).select(*RANKING_SCHEMA.fieldNames())
 
 
 def trending_tags_live_job(spark: SparkSession, folder: str, lateness: str = "1 minute",
@@ -200,8 +209,7 @@ def trending_tags_live_job(spark: SparkSession, folder: str, lateness: str = "1
     Give the same ``work`` folder again to resume: windows ranked before are not ranked again.
     """
     work = work or fresh_folder(spark, "trending_tags_live")
-    posts = stream_table(spark, table_path(folder, "posts"), POSTS_SCHEMA)
-    live_trending(posts, f"{work}/rankings", f"{work}/checkpoint", 60, lateness)
+    live_trending(read_posts(spark, table_path(folder, "posts")), f"{work}/rankings", f"{work}/checkpoint", 60, lateness)
     return live_rankings(spark, f"{work}/rankings")
 
 
@@ -213,7 +221,6 @@ def tag_window_counts_watermarked_job(spark: SparkSession, folder: str, lateness
     folder again to resume from saved progress.
     """
     work = work or fresh_folder(spark, "tag_window_counts_watermarked")
-    posts = on_time(read_posts(spark, table_path(folder, "posts")), lateness)
-    stream_tag_panes(posts, f"{work}/panes", f"{work}/checkpoint")
-    counts = trends.window_tag_counts(pane_partials(spark, f"{work}/panes"), 60)
+    stream_tag_panes(on_time(read_posts(spark, table_path(folder, "posts")), lateness), f"{work}/checkpoint")
+    counts = trends.window_tag_counts(pane_counts(spark, f"{work}/checkpoint"), 60)
     return counts.select(*window_bounds(F.col("window_start"), 60), "tag", "count")

@@ -1,38 +1,28 @@
-"""Word counts kept current while text lines arrive.
-
-Each micro-batch is reduced to (word, count) partials and written exactly
-once; the current counts are the sum of the partials.
-"""
+"""Word counts kept current while text lines arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.plans.text import word_count
 from quarry.session import fresh_folder, table_path
 from quarry.sources.tables import LINES_SCHEMA
-from quarry.streaming.batches import Compaction, read_batches, run_batches, stream_table
-
-PARTIAL_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-
+from quarry.streaming.running import keep_totals, read_totals, stream_table
 
-# Word partials fold together by word, summing counts.
-COMPACTION = Compaction(PARTIAL_SCHEMA, ["word"], ["count"])
+COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
-def stream_word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    return run_batches(lines, out, checkpoint, word_count, trigger, compaction=COMPACTION)
+def stream_word_counts(lines: DataFrame, checkpoint: str, trigger: dict | None = None):
+    return keep_totals(word_count(lines), checkpoint, trigger)
 
 
-def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, PARTIAL_SCHEMA).groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+def current_word_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return read_totals(spark, checkpoint, COUNTS_SCHEMA)
 
 
 def word_count_stream_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Running word counts; give the same ``work`` folder again to resume from saved progress."""
     work = work or fresh_folder(spark, "word_count_stream")
-    lines = stream_table(spark, table_path(folder, "text_lines"), LINES_SCHEMA)
-    stream_word_counts(lines, f"{work}/partials", f"{work}/checkpoint")
-    return current_word_counts(spark, f"{work}/partials")
+    stream_word_counts(stream_table(spark, table_path(folder, "text_lines"), LINES_SCHEMA), f"{work}/checkpoint")
+    return current_word_counts(spark, f"{work}/checkpoint")

@@ -9,7 +9,7 @@ from quarry.plans import text as tx
 from quarry.plans import trends as tr
 from quarry.sources import lines as L
 from quarry.sources.tables import FLIGHT_COLUMNS, FLIGHT_HEADER, FLIGHT_SCHEMA, LINES_SCHEMA, POSTS_SCHEMA
-from quarry.streaming import batches, posts as ps, words, flights as fs
+from quarry.streaming import deliveries, posts as ps, running, words, flights as fs
 
 T0 = dt.datetime(2026, 5, 1, 12, 0, 0)
 
@@ -19,32 +19,19 @@ def drop_file(df, folder, name):
 
 
 def test_word_count_stream_restarts_without_double_counting(spark, scratch):
-    land, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    land, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    assert words.current_word_counts(spark, ckpt).count() == 0
     part1 = spark.createDataFrame([("a", 1, "x y x"), ("a", 2, "")], LINES_SCHEMA)
     part2 = spark.createDataFrame([("b", 1, "y  z"), ("b", 2, "x")], LINES_SCHEMA)
     drop_file(part1, land, "1")
     schema = LINES_SCHEMA
-    words.stream_word_counts(spark.readStream.schema(schema).parquet(land + "/*"), out, ckpt)
-    assert {r["word"]: r["count"] for r in words.current_word_counts(spark, out).collect()} == {"x": 2, "y": 1, "": 1}
+    words.stream_word_counts(spark.readStream.schema(schema).parquet(land + "/*"), ckpt)
+    assert {r["word"]: r["count"] for r in words.current_word_counts(spark, ckpt).collect()} == {"x": 2, "y": 1, "": 1}
     drop_file(part2, land, "2")
     for _ in range(2):
-        words.stream_word_counts(spark.readStream.schema(schema).parquet(land + "/*"), out, ckpt)
+        words.stream_word_counts(spark.readStream.schema(schema).parquet(land + "/*"), ckpt)
     expected = {r["word"]: r["count"] for r in tx.word_count(part1.unionByName(part2)).collect()}
-    assert {r["word"]: r["count"] for r in words.current_word_counts(spark, out).collect()} == expected
-
-
-def test_batch_writer_skips_a_finished_batch(spark, scratch):
-    calls = []
-
-    def transform(df):
-        calls.append(1)
-        return df
-
-    write = batches.batch_writer(f"{scratch}/o", transform)
-    df = spark.createDataFrame([(1,)], "x int")
-    write(df, 0)
-    write(df, 0)
-    assert len(calls) == 1 and spark.read.parquet(f"{scratch}/o").count() == 1
+    assert {r["word"]: r["count"] for r in words.current_word_counts(spark, ckpt).collect()} == expected
 
 
 def test_delay_rate_stream_equals_batch(spark, scratch, sf001):
@@ -56,10 +43,10 @@ def test_delay_rate_stream_equals_batch(spark, scratch, sf001):
     def stream():
         return spark.readStream.schema(FLIGHT_SCHEMA).parquet(land + "/*")
 
-    batches.run_batches(stream(), f"{scratch}/p", f"{scratch}/c", fs.delay_partials)
+    fs.stream_departure_counts(stream(), f"{scratch}/c")
     drop_file(b, land, "2")
-    batches.run_batches(stream(), f"{scratch}/p", f"{scratch}/c", fs.delay_partials)
-    got = {r[0]: r[1] for r in fs.current_delay_rates(spark, f"{scratch}/p").collect()}
+    fs.stream_departure_counts(stream(), f"{scratch}/c")
+    got = {r[0]: r[1] for r in fs.current_delay_rates(spark, f"{scratch}/c").collect()}
     want = {r[0]: r[1] for r in fl.delay_rate_by_origin(flights).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
@@ -95,10 +82,10 @@ def test_trending_stream_counts_late_posts_and_restarts(spark, scratch):
     def stream():
         return spark.readStream.schema(POSTS_SCHEMA).parquet(land + "/*")
 
-    ps.stream_tag_panes(stream(), f"{work}/panes", f"{work}/ckpt")
+    ps.stream_tag_panes(stream(), f"{work}/ckpt")
     drop_file(late, land, "2")
-    ps.stream_tag_panes(stream(), f"{work}/panes", f"{work}/ckpt")
-    panes = ps.pane_counts(spark, f"{work}/panes")
+    ps.stream_tag_panes(stream(), f"{work}/ckpt")
+    panes = ps.pane_counts(spark, f"{work}/ckpt")
     both = early.unionByName(late)
     assert sorted(map(tuple, panes.collect())) == sorted(map(tuple, tr.tag_panes(both).collect()))
     assert {r["tag"]: r["count"] for r in tr.tag_totals(panes).collect()} == {"#a": 2, "#b": 3, "#late": 1}
@@ -136,33 +123,42 @@ def test_lateness_does_not_depend_on_how_posts_arrive(spark, scratch):
     assert one == many and len(one) == 30 * 3 and {r[2] for r in one} == {"#a", "#edge"}
 
 
-def test_compaction_keeps_totals_and_reads_only_later_batches(spark, scratch):
-    out = f"{scratch}/partials"
-    write = batches.batch_writer(out, lambda df: df)
-    schema = words.PARTIAL_SCHEMA
-    for i, rows in enumerate([[("x", 1), ("y", 2)], [("x", 3)], [("z", 1), ("x", 1)]]):
-        write(spark.createDataFrame(rows, schema), i)
-    assert batches.compact_batches(spark, out, schema, ["word"], ["count"]) == 2
-    write(spark.createDataFrame([("y", 5)], schema), 3)
-    # A batch still being written has no _SUCCESS and is not read.
-    spark.createDataFrame([("x", 100)], schema).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=4")
-    got = {r["word"]: r["count"] for r in words.current_word_counts(spark, out).collect()}
-    assert got == {"x": 5, "y": 7, "z": 1}
-    assert batches.compact_batches(spark, out, schema, ["word"], ["count"]) == 3
-    assert batches.compact_batches(spark, out, schema, ["word"], ["count"]) == 3
-    compacted = spark.read.parquet(batches.compacted_folder(out) + "/upto=3")
-    assert {r["word"]: r["count"] for r in compacted.collect()} == {"x": 5, "y": 7, "z": 1}
-
-
-def test_writer_compacts_every_n_batches(spark, scratch):
-    out = f"{scratch}/partials"
-    schema = words.PARTIAL_SCHEMA
-    write = batches.batch_writer(out, lambda df: df, batches.Compaction(schema, ["word"], ["count"], every=2))
-    for i in range(3):
-        write(spark.createDataFrame([("w", i + 1)], schema), i)
-    assert batches._latest_compaction(spark, out) == 1
-    assert words.current_word_counts(spark, out).collect()[0]["count"] == 6
+def test_each_window_is_delivered_once(spark, scratch):
+    folder, work, keys = f"{scratch}/tables", f"{scratch}/work", ["window_start", "window_end"]
+    first = posts_file(spark, [(1, 100, "#a #b"), (2, 101, "#a"), (3, 300, "#x")])
+    first.coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+    ps.trending_tags_10s_job(spark, folder, work=work)
+    ps.trending_tags_10s_job(spark, folder, work=work)
+    assert deliveries.delivered_since(spark, f"{work}/rankings", keys, 1).count() == 0
+    # A late post changes some windows near the first ones, and a new one opens others; those at 300 s stay as they are.
+    second = posts_file(spark, [(4, 104, "#b #b"), (5, 500, "#new")])
+    second.coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+    got = ps.trending_tags_10s_job(spark, folder, work=work)
+    want = tr.trending(tr.window_tag_counts(tr.tag_panes(first.unionByName(second)), 10), 10)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    before = tr.trending(tr.window_tag_counts(tr.tag_panes(first), 10), 10)
+    changed = want.join(want.exceptAll(before).select("window_start").distinct(), "window_start").select(*want.columns)
+    new = deliveries.delivered_since(spark, f"{work}/rankings", keys, 1).select(*want.columns)
+    assert sorted(map(tuple, new.collect())) == sorted(map(tuple, changed.collect())) and 0 < new.count() < want.count()
+
+
+def test_archive_has_each_post_once_across_restarts(spark, scratch):
+    folder, work = f"{scratch}/tables", f"{scratch}/work"
+    first = posts_file(spark, [(1, 0, "one"), (1, 0, "one"), (2, 5, "same text"), (3, 9000, "#later")])
+    second = posts_file(spark, [(3, 9000, "#later"), (1, 0, "one"), (4, 1, "same text"), (4, 1, "same text")])
+    first.coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+    assert ps.posts_archive_stream_job(spark, folder, work).count() == 3
+    second.coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+    for _ in range(2):
+        got = ps.posts_archive_stream_job(spark, folder, work)
+        assert sorted(map(tuple, got.collect())) == sorted(set(map(tuple, first.unionByName(second).collect())))
+
+
+def test_archive_of_the_posts_table(spark, sf0001):
+    posts = spark.read.parquet(f"{sf0001}/posts.parquet")
+    got = ps.posts_archive_stream_job(spark, sf0001)
+    assert got.schema == posts.schema and got.count() == posts.select("post_id").distinct().count()
+    assert got.exceptAll(posts.distinct()).count() == 0
 
 
 def test_live_trending_ranks_each_closed_window_once(spark, scratch):
@@ -197,8 +193,8 @@ def test_trending_with_keywords_counts_only_matching_posts(spark, scratch):
     posts = posts_file(spark, [(1, 0, "Spark is #fast"), (2, 1, "nothing #slow"), (3, 2, "SPARK #fast #new")])
     drop_file(posts, land, "1")
     work = f"{scratch}/w"
-    ps.stream_tag_panes(ps.read_posts(spark, land + "/*", ["spark"]), f"{work}/panes", f"{work}/ckpt")
-    totals = {r["tag"]: r["count"] for r in tr.tag_totals(ps.pane_partials(spark, f"{work}/panes")).collect()}
+    ps.stream_tag_panes(ps.read_posts(spark, land + "/*", ["spark"]), f"{work}/ckpt")
+    totals = {r["tag"]: r["count"] for r in tr.tag_totals(ps.pane_counts(spark, f"{work}/ckpt")).collect()}
     assert totals == {"#fast": 2, "#new": 1}
 
 
