@@ -20,7 +20,8 @@ jobs that take them: ``--threshold``, ``--keywords`` (comma-separated),
 ``--needle``, ``--k``, ``--n`` and ``--seed``, ``--iterations``; ``--out``
 names the folder a loading or exporting job writes to, and ``--work`` the
 folder where a stream job keeps its progress, so that running it again with
-the same folder resumes where it stopped.
+the same folder resumes where it stopped. ``--model`` names the weights that an
+earlier run of the classifier wrote.
 
 ``follow`` keeps a feed (a stream over a landing folder) running on a
 2-second trigger until stopped, with its progress in ``--work``; starting it
@@ -43,7 +44,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import extracts, flights, loads, menu, models, people, text, trends
+from quarry.plans import arrivals, extracts, flights, loads, menu, models, people, text, trends, word_index
 from quarry.session import apply_scale_settings
 from quarry.sources.csv import read_csv
 from quarry.sources.files import read_lines
@@ -73,6 +74,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "delay_rate_by_origin_from_extracts": extracts.delay_rate_by_origin_from_extracts_job,
     "delay_rate_ranked_from_extracts": extracts.delay_rate_ranked_from_extracts_job,
     "load_flight_lines_declared": loads.load_flight_lines_declared_job,
+    "load_flight_csv_inferred": extracts.flight_csv_inferred_job,
+    "delay_rate_by_origin_arrived_from_csv": extracts.delay_rate_arrived_from_csv_job,
+    "late_arrival_classifier": arrivals.late_arrival_classifier_job,
+    "text_word_index": word_index.text_word_index_job,
     "pick_flight_fields": loads.pick_flight_fields_job,
     "flight_lines_stream_load": flight_streams.flight_lines_stream_load_job,
     "delay_rate_by_origin_stream": flight_streams.delay_rate_by_origin_stream_job,
@@ -148,6 +153,7 @@ PARAMETERS: dict[str, Callable[[str], object]] = {
     "lateness": str,
     "out": str,
     "work": str,
+    "model": str,
 }
 
 

@@ -11,10 +11,9 @@ written and only the fields a rate needs are ever split out.
 * ``delay_rate_ranked_from_extracts``: ``DepDelay``, ``Origin`` and
   ``Cancelled`` taken by position (fields 15, 16 and 21) from every line with
   at least 22 fields, then the ranked rate with its origin count.
-* ``delay_rate_arrived_from_csv``: extract files read as header CSV (quotes
-  honoured, every file's header dropped, malformed rows dropped) with the
-  declared all-text schema, then the rate among flights with an arrival delay.
-  As CSV reads it, an empty unquoted field is null.
+* ``delay_rate_arrived_from_csv``: lines read as header CSV (quotes honoured,
+  every header dropped, malformed rows dropped), then the rate among flights
+  with an arrival delay. As CSV reads it, an empty unquoted field is null.
 
 Lines that do not fit are skipped here; the load jobs keep them in a
 quarantine.
@@ -27,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans import flights as fl
 from quarry.plans.loads import LOAD_FLIGHT_LINES_DECLARED_SQL, PICK_FLIGHT_FIELDS_SQL
 from quarry.sources import lines as L
-from quarry.sources.csv import read_csv
-from quarry.sources.tables import FLIGHT_SCHEMA, read_table
+from quarry.sources.csv import parse_csv_lines, read_csv_lines
+from quarry.sources.tables import FLIGHT_COLUMNS, read_table
 
 
 def delay_rate_by_origin_from_extracts(lines: DataFrame, threshold: float = 50) -> DataFrame:
@@ -41,10 +40,18 @@ def delay_rate_ranked_from_extracts(lines: DataFrame, threshold: float = 70) ->
     return fl.delay_rate_ranked(L.pick_flight_fields(lines).rows(), threshold)
 
 
-def delay_rate_arrived_from_csv(spark: SparkSession, path: str, threshold: float = 50) -> DataFrame:
-    """Per-origin rate among flights with an arrival delay, from header CSV extract files under ``path``."""
-    rows = read_csv(spark, path, header=True, schema=FLIGHT_SCHEMA, recursive=True)
-    return fl.delay_rate_arrived(rows, threshold)
+def delay_rate_arrived_from_csv(lines: DataFrame, threshold: float = 50) -> DataFrame:
+    """Per-origin rate among flights with an arrival delay, from extract lines read as CSV."""
+    return fl.delay_rate_arrived(parse_csv_lines(lines, FLIGHT_COLUMNS), threshold)
+
+
+def delay_rate_arrived_from_csv_job(spark: SparkSession, folder: str, threshold: float = 50) -> DataFrame:
+    return delay_rate_arrived_from_csv(read_table(spark, folder, "flight_lines"), threshold)
+
+
+def flight_csv_inferred_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The flight extracts read as header CSV, each column with the type its values have."""
+    return read_csv_lines(read_table(spark, folder, "flight_lines"), FLIGHT_COLUMNS)
 
 
 def delay_rate_by_origin_from_extracts_job(spark: SparkSession, folder: str, threshold: float = 50) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading the lines of text files, plain or with their line numbers.
 
-``read_lines`` scans the files once. ``read_text_files`` also numbers the
+``read_lines`` and ``read_body_lines`` scan the files once. ``read_text_files`` also numbers the
 lines. A row's place in a file follows from the split it was read from, and
 how files are split depends on the cluster at the time of the scan. So the
 lines are stored as they were first read, with their splits, and numbered from
@@ -17,6 +17,8 @@ from quarry.session import stored
 
 # Split offsets up to this size are broadcast to the line scan (about 2 million splits).
 BROADCAST_OFFSETS_BYTES = 256 * 1024 * 1024
+# Control characters that no line of text holds in a row: a whole line is then one field.
+NO_SEPARATOR = "\x01\x02\x01"
 
 
 def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
@@ -64,5 +66,11 @@ def read_text_files(spark: SparkSession, path: str | list[str], recursive: bool
 
 
 def read_body_lines(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
-    """Lines of the text files without each file's first line (its header)."""
-    return read_text_files(spark, path, recursive).where(F.col("line_no") > 1)
+    """The lines as ``read_lines`` gives them, without each file's first line (its header), from one scan.
+
+    The files are read as CSV of one column, since that reader drops the header
+    where a file begins, in however many splits it is read. It also leaves out
+    lines of nothing but white space.
+    """
+    reader = _reader(spark, recursive).schema("value string").options(header=True, sep=NO_SEPARATOR, quote="", nullValue=NO_SEPARATOR)
+    return reader.csv(path).select(F.col("_metadata.file_path").alias("file"), "value")

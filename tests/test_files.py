@@ -35,6 +35,21 @@ def test_body_lines_drop_each_files_header(spark, scratch):
     assert got == ["1,2", "3,4", "5,6"]
 
 
+def test_body_lines_of_files_read_in_many_splits(spark, scratch):
+    want = []
+    for f in range(2):
+        lines = [f'f{f},"line {i}, ' + "z" * (i % 29) + " " for i in range(300)]
+        _write(scratch, f"part{f}.csv", ["a header", *lines], "\r\n" if f else "\n")
+        want += lines
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        body = read_body_lines(spark, scratch)
+        assert body.rdd.getNumPartitions() > 10 and sorted(r.value for r in body.collect()) == sorted(want)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_word_count_command_writes_pair_lines(spark, scratch):
     os.makedirs(scratch, exist_ok=True)
     _write(scratch, "t.txt", ["a b  a", "", "   ", "val x"])
