@@ -16,6 +16,8 @@ are never grouped or moved, except for those with a window to look at.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,34 +26,39 @@ from quarry.session import stored, table_path
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
-# Bits in which a window's fingerprint may differ from an item's. One changed word in ten still lies well within.
-REACH = 15
+# Bits in which a window's fingerprint may differ from an item's. With a fifth of the words replaced it is 13 on average
+# and hardly ever more than this.
+REACH = 23
 # Benchmark shingles sent to every executor, at most: some 50 MB.
 BROADCAST_SHINGLES = 1_000_000
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F\s]+"
+# Scripts that put no spaces between words: Thai to Myanmar, Khmer, and Japanese and Chinese.
+_UNSPACED = "[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
 
 
 def words(text: str | Column) -> Column:
-    """The words of a text in small letters, without the marks and white space between them; null has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _NOT_WORD), "")
-
+    """The words of a text in small letters, without the marks and white space between them; null has none.
 
-def shingle_hashes(of: str) -> Column:
-    """Array of the columns' values for each run of ``SHINGLE_WORDS`` words, ready to be exploded and hashed."""
-    runs = F.greatest(F.size(of) - (SHINGLE_WORDS - 1), F.lit(0))
-    return F.arrays_zip(*(F.slice(of, i + 1, runs).alias(f"w{i}") for i in range(SHINGLE_WORDS)))
+    In scripts without spaces each character counts as a word.
+    """
+    small = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(small.rlike(_UNSPACED), F.regexp_replace(small, f"({_UNSPACED})", " $1 ")).otherwise(small)
+    return F.array_remove(F.split(spaced, _NOT_WORD), "")
 
 
-def _hash(run: str) -> Column:
-    return F.xxhash64(*(F.col(run)[f"w{i}"] for i in range(SHINGLE_WORDS)))
+def run_hashes(rows: DataFrame, of: str, width: int, *keep: str | Column) -> DataFrame:
+    """``keep``, the place ``at`` and the ``hash`` of each run of ``width`` words, one row each."""
+    runs = F.greatest(F.size(of) - (width - 1), F.lit(0))
+    zipped = F.arrays_zip(*(F.slice(of, i + 1, runs).alias(f"w{i}") for i in range(width)))
+    found = rows.select(*keep, F.posexplode(zipped).alias("at", "run"))
+    return found.withColumn("hash", F.xxhash64(*(F.col("run")[f"w{i}"] for i in range(width)))).drop("run")
 
 
 def shingle_texts(of: str) -> Column:
-    """Each run of ``SHINGLE_WORDS`` words as one string, without repeats."""
-    starts = F.when(F.size(of) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(of) - (SHINGLE_WORDS - 1)))
-    joined = F.transform(starts, lambda i: F.array_join(F.slice(of, i, SHINGLE_WORDS), " "))
-    return F.array_distinct(F.coalesce(joined, F.array().cast("array<string>")))
+    """Each run of ``SHINGLE_WORDS`` words as one string, without repeats; all words if there are fewer."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(of) - (SHINGLE_WORDS - 1), F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(of, i, SHINGLE_WORDS), " ")))
 
 
 def simhash(of: str) -> Column:
@@ -77,8 +84,11 @@ def blocks(fingerprint: str) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Items with their words, fingerprint and weighted shingles; items of fewer than five words cannot be found."""
-    items = benchmark.select("item_id", words("text").alias("w")).where(F.size("w") >= SHINGLE_WORDS).distinct()
+    """Items with their words, fingerprint and weighted shingles. An item without a word cannot be found.
+
+    One of fewer than ``SHINGLE_WORDS`` words has a single shingle, all of it.
+    """
+    items = benchmark.select("item_id", words("text").alias("w")).where(F.size("w") > 0).distinct()
     parts = items.select("item_id", "w", F.explode(shingle_texts("w")).alias("shingle"))
     weights = parts.groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight"))
     return parts.join(weights, "shingle").groupBy("item_id", "w").agg(
@@ -91,19 +101,23 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` and ``length`` count words of the best window and ``row`` is the
     hash of ``doc_id`` and ``text``, so rows without an id are told apart. A
-    null text or item holds nothing. Repeated rows and items are found once.
+    null text or item holds nothing. Repeated rows and items are found once,
+    and of equally similar windows the first. Texts are searched whole.
     """
-    items = stored(benchmark_items(benchmark), "benchmark_items")
-    anchors = items.select(F.size("w").alias("length"), F.posexplode(shingle_hashes("w")).alias("at", "run"))
-    anchors = anchors.select(_hash("run").alias("hash"), "length", "at").distinct()
-    if anchors.count() <= BROADCAST_SHINGLES:
-        anchors = F.broadcast(anchors)
-
+    items = stored(benchmark_items(benchmark), "benchmark_items").withColumn("length", F.size("w"))
     row = F.xxhash64("doc_id", "text").alias("row")
-    runs = docs.select(row, words("text").alias("w")).select("row", F.size("w").alias("n"), F.posexplode(shingle_hashes("w")).alias("pos", "run"))
-    start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("n") - F.col("length")))
-    found = runs.select("row", "n", "pos", _hash("run").alias("hash")).join(anchors, "hash")
-    places = stored(found.select("row", start.alias("start"), "length").distinct(), "windows")
+    texts = docs.select(row, words("text").alias("w")).select("row", "w", F.size("w").alias("n"))
+    found = []
+    # Items shorter than a shingle are looked up whole, by runs of their own length.
+    for width in sorted({min(r["length"], SHINGLE_WORDS) for r in items.select("length").distinct().collect()} or {SHINGLE_WORDS}):
+        long = F.col("length") >= width if width == SHINGLE_WORDS else F.col("length") == width
+        anchors = run_hashes(items.where(long), "w", width, "length").distinct()
+        if anchors.count() <= BROADCAST_SHINGLES:
+            anchors = F.broadcast(anchors)
+        runs = run_hashes(texts, "w", width, "row", "n").withColumnRenamed("at", "pos")
+        start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("n") - F.col("length")))
+        found.append(runs.join(anchors, "hash").select("row", start.alias("start"), "length"))
+    places = stored(reduce(DataFrame.union, found).distinct(), "windows")
 
     texts = docs.select("doc_id", "text", row).join(places.select("row").distinct(), "row", "left_semi")
     texts = texts.select("row", "doc_id", words("text").alias("words")).dropDuplicates(["row"])
@@ -111,7 +125,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Stored, or every use of a fingerprint or of the shingles below would compute them again.
     windows = stored(windows.select("row", "doc_id", "start", "length", simhash("v").alias("window_print"), shingle_texts("v").alias("have")), "window_prints")
     windows = windows.withColumn("block", F.explode(blocks("window_print")))
-    blocked = items.withColumn("length", F.size("w")).drop("w").withColumn("block", F.explode(blocks("print")))
+    blocked = items.drop("w").withColumn("block", F.explode(blocks("print")))
     near = windows.join(blocked, ["length", "block"]).where(
         F.bit_count(F.col("window_print").bitwiseXOR(F.col("print"))) <= REACH)
     covered = F.aggregate(
