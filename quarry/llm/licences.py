@@ -1,7 +1,8 @@
 """Finding licence notices with a trained paragraph classifier.
 
 Each paragraph (a line of text) is judged by multinomial logistic regression
-over its hashed words and word pairs. The classes are the licence families
+over its hashed words and word pairs, a long one in overlapping windows of
+about the length of a notice, so that the words around a notice do not hide it. The classes are the licence families
 below and "none". The classifier learns from notices written out of the
 templates with gaps, foreign words and other version numbers, and from
 paragraphs of a bounded sample of the documents themselves as "none".
@@ -68,6 +69,8 @@ FIT_DOCUMENTS = 500
 VARIANTS = 60
 STEPS = 300
 SURE = 0.9
+# Words judged together, and how far apart such windows begin: any notice of up to WINDOW - STRIDE words is in one as a whole.
+WINDOW, STRIDE = 32, 8
 # Share of a template's word pairs that confirms its family, and that any notice must have.
 CONFIRMED = 0.6
 LIKE_A_NOTICE = 0.3
@@ -87,14 +90,18 @@ class Paragraphs:
 
     def means(self, weights: np.ndarray) -> np.ndarray:
         """Per line, the weights of its words and pairs, summed and divided by the root of their number."""
-        scores = weights[_bucket(self.words)]
-        scores[:-1] += weights[_bucket(shingles(self.words, 2))]
-        if len(self.last):
-            ends = self.last[self.last < len(self.words)] - 1
-            scores[ends] -= weights[_bucket(shingles(self.words, 2))[ends]]  # no pair across two lines
-        sums = np.add.reduceat(scores, self.first, axis=0) if len(self.first) else scores[:0]
+        total = lambda grams: np.concatenate([np.zeros((1, weights.shape[1])), np.cumsum(weights[_bucket(grams)], axis=0, dtype=float)])
+        words, pairs = total(self.words), total(shingles(self.words, 2))
+        sums = words[self.last] - words[self.first] + pairs[self.last - 1] - pairs[self.first]
         return sums / np.sqrt(2 * (self.last - self.first) - 1)[:, None]
 
+    def windows(self) -> Paragraphs:
+        """The same lines, with long ones in overlapping windows of ``WINDOW`` words."""
+        count = np.maximum(1, -(-(self.last - self.first - WINDOW) // STRIDE) + 1)
+        of = np.repeat(np.arange(len(count)), count)
+        first = self.first[of] + STRIDE * (np.arange(len(of)) - running(count)[:-1][of])
+        return Paragraphs(self.text[of], self.line[of], self.words, first, np.minimum(first + WINDOW, self.last[of]))
+
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(FEATURES - 1)).astype(np.int64)
@@ -187,8 +194,10 @@ def _likeness(words: np.ndarray, templates: list[np.ndarray]) -> float:
 def licence_notices(docs: DataFrame) -> DataFrame:
     """One row for each licence notice: ``doc_id``, ``line`` (from 0), ``family``, ``probability``, ``likeness``.
 
-    ``likeness`` is the share of the best template's word pairs. Null and empty texts have no notices, repeated rows have the
-    same ones each, and an empty table none.
+    ``likeness`` is the share of the best template's word pairs. A line has one
+    notice at most, that of the window most like a template, the first one in a
+    tie. Texts are searched whole, however long. Null and empty texts have no
+    notices, repeated rows have the same ones each, and an empty table none.
     """
     total = docs.count()
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
@@ -200,18 +209,18 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     def find(column: pa.Array) -> pa.Array:
         out = []
         for texts in slices(column):
-            p = paragraphs(texts)
-            found = [[] for _ in range(len(texts))]
-            probability = _softmax(p.means(weights) * temperature) if len(p.words) else np.zeros((0, len(FAMILIES)))
+            p = paragraphs(texts).windows()
+            found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
+            probability = _softmax(p.means(weights) * temperature) if len(p.first) else np.zeros((0, len(FAMILIES)))
             for i in np.flatnonzero(probability[:, 0] < 1 - SURE):
                 best = int(probability[i, 1:].argmax()) + 1
                 likeness = _likeness(p.words[p.first[i] : p.last[i]], templates[FAMILIES[best]])
-                if likeness >= LIKE_A_NOTICE:
+                lines, line = found[p.text[i]], int(p.line[i])
+                if likeness >= LIKE_A_NOTICE and likeness > lines.get(line, {"likeness": 0})["likeness"]:
                     known = probability[i, best] >= SURE and likeness >= CONFIRMED
-                    found[p.text[i]].append({
-                        "line": int(p.line[i]), "family": FAMILIES[best] if known else UNKNOWN,
-                        "probability": float(probability[i, best]), "likeness": likeness})
-            out += found
+                    lines[line] = {"line": line, "family": FAMILIES[best] if known else UNKNOWN,
+                                   "probability": float(probability[i, best]), "likeness": likeness}
+            out += [list(lines.values()) for lines in found]
         return pa.array(out, _FOUND)
 
     return docs.select("doc_id", F.inline(F.arrow_udf(find, FOUND_TYPE)("text")))
