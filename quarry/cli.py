@@ -112,6 +112,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "export_baby_names_json": people.export_baby_names_json_job,
     "hashtag_occurrences": trends.hashtag_occurrences_job,
     "keyword_posts": trends.keyword_posts_job,
+    "related_hashtags": trends.related_hashtags_job,
     "posts_archive_stream": post_streams.posts_archive_stream_job,
     "trending_tags_60s": post_streams.trending_tags_60s_job,
     "trending_tags_10s": post_streams.trending_tags_10s_job,

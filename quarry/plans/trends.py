@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.windows import expand_panes, pane_start, window_bounds
+from quarry.session import stored
 from quarry.sources.tables import read_table
 
 SLIDE_SECONDS = 2
@@ -120,9 +121,41 @@ def approx_distinct_tags_per_window(posts: DataFrame, length: int = 60, slide: i
     )
 
 
+def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """For every hashtag the ``k`` others that most clearly go with it, with the ``posts`` that have both and a ``score``.
+
+    Rows with the same ``post_id`` are one post, and a tag counts once in it.
+    The score is the log-likelihood ratio of the table of posts with and
+    without either tag: it is high for pairs that are together more often than
+    chance explains, however common the tags are. Only tags that meet more
+    often than by chance are related.
+    """
+    once = posts.select("post_id", F.array_distinct(hashtags_in(F.col("text"))).alias("tags")).dropDuplicates(["post_id"])
+    once = stored(once, "post_tags")
+    total = float(once.count())
+    uses = once.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = once.where(F.size("tags") > 1).select(F.explode("tags").alias("tag"), "tags").select("tag", F.explode("tags").alias("related_tag"))
+    pairs = pairs.where("tag != related_tag").groupBy("tag", "related_tag").agg(F.count(F.lit(1)).alias("posts"))
+    counted = pairs.join(uses.withColumnRenamed("n", "a"), "tag").join(uses.select(F.col("tag").alias("related_tag"), F.col("n").alias("b")), "related_tag")
+    both, a, b, every = F.col("posts"), F.col("a"), F.col("b"), F.lit(total)
+
+    def part(n: Column, row: Column, column: Column) -> Column:
+        return F.when(n > 0, n * F.log(n * every / (row * column))).otherwise(0.0)
+
+    score = 2 * (part(both, a, b) + part(a - both, a, every - b) + part(b - both, every - a, b)
+                 + part(every - a - b + both, every - a, every - b))
+    scored = counted.where(both * every > a * b).select("tag", "related_tag", "posts", score.alias("score"))
+    ranked = top_k_per_group(scored, ["tag"], [F.col("score").desc(), F.col("related_tag").asc()], k)
+    return ranked.select("tag", "rank", "related_tag", "posts", "score")
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def related_hashtags_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return related_hashtags(read_table(spark, folder, "posts"), k)
+
+
 def hashtag_occurrences_job(spark: SparkSession, folder: str) -> DataFrame:
     return hashtag_occurrences(read_table(spark, folder, "posts"))
 
@@ -203,3 +236,23 @@ TAG_COUNTS_RUNNING_SQL = """
 SELECT tag, count(*) AS count FROM (SELECT unnest(string_split(text, ' ')) AS tag FROM posts)
 WHERE starts_with(tag, '#') GROUP BY tag
 """
+
+_PART = "CASE WHEN {n} > 0 THEN {n} * ln({n} * t / ({row} * {column})) ELSE 0 END"
+RELATED_HASHTAGS_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT ON (post_id) post_id, list_distinct(list_filter(string_split(text, ' '), lambda x: starts_with(x, '#'))) AS tags FROM posts),
+tags AS (SELECT post_id, unnest(tags) AS tag FROM once),
+uses AS (SELECT tag, count(*) AS n FROM tags GROUP BY tag),
+pairs AS (
+  SELECT x.tag, y.tag AS related_tag, count(*) AS k FROM tags x JOIN tags y USING (post_id) WHERE x.tag <> y.tag GROUP BY ALL),
+counted AS (
+  SELECT p.*, u.n AS a, v.n AS b, (SELECT count(*) FROM once)::DOUBLE AS t
+  FROM pairs p JOIN uses u ON u.tag = p.tag JOIN uses v ON v.tag = p.related_tag),
+scored AS (
+  SELECT *, 2 * ({_PART.format(n="k", row="a", column="b")} + {_PART.format(n="(a - k)", row="a", column="(t - b)")}
+    + {_PART.format(n="(b - k)", row="(t - a)", column="b")} + {_PART.format(n="(t - a - b + k)", row="(t - a)", column="(t - b)")}) AS score
+  FROM counted WHERE k * t > a * b)
+SELECT tag, CAST(rank AS INTEGER) AS rank, related_tag, k AS posts, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY tag ORDER BY score DESC, related_tag) AS rank FROM scored)
+WHERE rank <= 10
+"""
