@@ -44,13 +44,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import arrivals, extracts, flights, loads, menu, models, people, text, trends, word_index
+from quarry.plans import airports, arrivals, extracts, flights, loads, menu, models, people, text, trends, tuning, word_index
 from quarry.session import apply_scale_settings
 from quarry.sources.csv import read_csv
 from quarry.sources.files import read_lines
 from quarry.sources.tables import FLIGHT_SCHEMA
 from quarry.streaming import flights as flight_streams
 from quarry.streaming import posts as post_streams
+from quarry.streaming import sessions as session_streams
 from quarry.streaming import words as word_streams
 from quarry.streaming.feeds import FEEDS, follow
 
@@ -133,6 +134,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "lines_containing": text.lines_containing_job,
     "approx_distinct_words": text.approx_distinct_words_job,
     "word_count_stream": word_streams.word_count_stream_job,
+    "airport_ranks": airports.airport_ranks_job,
+    "missed_connections": airports.missed_connections_job,
+    "posting_sessions_stream": session_streams.posting_sessions_stream_job,
+    "svm_cross_validation": tuning.svm_cross_validation_job,
 }
 
 # Delay-rate rules for header CSV extracts, by name.
