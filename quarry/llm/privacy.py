@@ -1,14 +1,22 @@
-"""Finding personal data, and the words beside it that give it away.
-
-Patterns find e-mail and IP addresses, card and phone numbers. What stands
-next to them can disclose them too: if most uses of a term in the corpus are
-beside phone numbers, the term tells a reader that a phone number was there.
-How much it tells is measured by information content: the share of the
-surprise at meeting such data that is gone once the term is known. Terms above
-``DISCLOSURE`` are treated as personal data wherever they stand beside some.
-
-Uses near personal data and uses in total are counted over all documents.
-Words are counted within each batch before they are shuffled.
+"""Finding personal data, and the words that give it away.
+
+Patterns find e-mail and IP addresses, card and phone numbers. Words can
+disclose them too, in two ways:
+
+* A label. If most uses of a term in the corpus are beside phone numbers, the
+  term tells a reader that a phone number was there. How much it tells is
+  measured by information content: the share of the surprise at meeting such
+  data that is gone once the term is known. Terms above ``DISCLOSURE`` are
+  taken out wherever they stand beside some.
+* A holder. If most documents with a term also have one particular address or
+  number, as with the name of the person it belongs to, a reader who knows the
+  term needs no more than ``BITS_LEFT`` to tell the value. Such terms are
+  generalised to "holder" wherever they occur in texts with that value.
+
+Everything is counted over all documents, within each batch before it is
+shuffled. Copies of a text add no proof. Versions of a text that differ in a
+few words do: where a corpus has many, remove near-duplicates first, or the
+words that only these versions have count as tied to the numbers in them.
 """
 
 from __future__ import annotations
@@ -26,7 +34,8 @@ from quarry.llm.frames import free_name, quoted
 from quarry.llm.textarrays import BLANK, FOLD, Texts, slices
 from quarry.session import stored, table_path
 
-KINDS = ("email", "ip", "card", "phone", "term")
+KINDS = ("email", "ip", "card", "phone", "term", "holder")
+LABEL, HOLDER = KINDS.index("term"), KINDS.index("holder")
 # Words on each side that count as beside personal data, looked for within this many characters.
 BESIDE_WORDS = 3
 BESIDE_CHARS = 200
@@ -34,6 +43,10 @@ BESIDE_CHARS = 200
 DISCLOSURE = 0.9
 # Different protected values that a term must have stood beside to be judged.
 SUPPORT = 10
+# What a reader who knows a holder may lack to tell the value; 1 bit is an even chance.
+BITS_LEFT = 1.0
+# Different texts with both a term and a value that tie them.
+PROOF = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -44,7 +57,7 @@ _TERM = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _DIGIT = re.compile("[0-9]")
 
 FOUND_TYPE = (
-    "struct<spans: array<struct<start: int, kind: int, end: int>>,"
+    "struct<spans: array<struct<start: int, kind: int, end: int>>, values: array<long>,"
     " beside: array<struct<term: string, kind: int, value: long, start: int, end: int>>>"
 )
 
@@ -103,8 +116,11 @@ def _beside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
         for m in before[-BESIDE_WORDS:] + after[:BESIDE_WORDS]:
             at = bisect_right(ends, m.start())
             if at == len(ends) or starts[at] >= m.end():
-                term = m[0].encode().translate(FOLD.tobytes()).decode()
-                yield {"term": term, "kind": kind, "value": value, "start": m.start(), "end": m.end()}
+                yield {"term": folded(m[0]), "kind": kind, "value": value, "start": m.start(), "end": m.end()}
+
+
+def folded(term: str) -> str:
+    return term.encode().translate(FOLD.tobytes()).decode()
 
 
 def hash_text(text: str) -> int:
@@ -116,68 +132,124 @@ def _find(column: pa.Array) -> pa.Array:
     rows = []
     for text in column.to_pylist():
         spans = personal_spans(text) if text else []
-        rows.append({"spans": [{"start": a, "kind": k, "end": b} for a, k, b in spans], "beside": list(_beside(text, spans)) if spans else []})
+        values = {hash_text(text[a:b]) for a, _, b in spans}
+        rows.append({"spans": [{"start": a, "kind": k, "end": b} for a, k, b in spans], "values": list(values), "beside": list(_beside(text, spans)) if spans else []})
     kind = pa.struct([
         ("spans", pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
+        ("values", pa.list_(pa.int64())),
         ("beside", pa.list_(pa.struct([("term", pa.string()), ("kind", pa.int32()), ("value", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))),
     ])
     return pa.array(rows, kind)
 
 
+def _places(column: pa.Array) -> pa.Array:
+    """Each term of a text with the places where it stands outside of personal data."""
+    rows = []
+    for text in column.to_pylist():
+        starts, ends = _merged(personal_spans(text))
+        places: dict[str, list[dict]] = {}
+        for m in _TERM.finditer(text):
+            at = bisect_right(ends, m.start())
+            if at == len(ends) or starts[at] >= m.end():
+                places.setdefault(folded(m[0]), []).append({"start": m.start(), "kind": HOLDER, "end": m.end()})
+        rows.append([{"term": term, "places": found} for term, found in places.items()])
+    span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
+    return pa.array(rows, pa.list_(pa.struct([("term", pa.string()), ("places", pa.list_(span))])))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term of a batch with its uses; the row without a term counts them all."""
+    """Each term of a batch with its uses and the texts that have it; the row without a term counts them all."""
     for batch in batches:
         for texts in slices(batch.column(0)):
-            folded = Texts(FOLD[texts.data], texts.offsets)
-            start, end = folded.spans(BLANK)
-            _, first, n = np.unique(folded.hashes(start, end), return_index=True, return_counts=True)
-            raw = folded.data.tobytes()
+            small = Texts(FOLD[texts.data], texts.offsets)
+            start, end = small.spans(BLANK)
+            _, first, term, n = np.unique(small.hashes(start, end), return_index=True, return_inverse=True, return_counts=True)
+            text = np.searchsorted(small.offsets, start, "right") - 1
+            having = np.bincount(np.unique(term * len(small) + text) // len(small), minlength=len(n))
+            raw = small.data.tobytes()
             terms = [raw[a:b].decode() for a, b in zip(start[first], end[first], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([*terms, None], pa.string()), pa.array(np.append(n, n.sum()).astype(np.int64))], ["term", "n"])
+                [pa.array([*terms, None], pa.string()), pa.array(np.append(n, n.sum()).astype(np.int64)), pa.array(np.append(having, len(small)).astype(np.int64))],
+                ["term", "n", "having"])
+
 
+def term_uses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Uses ``n`` of each ``wanted`` term in all documents and the number of documents ``having`` it; a null term counts all."""
+    counted = docs.select("text").mapInArrow(_count_words, "term string, n long, having long").groupBy("term").agg(
+        F.sum("n").alias("n"), F.sum("having").alias("having"))
+    wanted = wanted.select(F.col("term").alias("wanted")).distinct()
+    return stored(counted.join(wanted, F.col("term") == F.col("wanted"), "left").where("wanted is not null or term is null").drop("wanted"), "uses")
 
-def disclosing_terms(docs: DataFrame, beside: DataFrame) -> DataFrame:
+
+def disclosing_terms(near: DataFrame, uses: DataFrame) -> DataFrame:
     """(``term``, ``kind``) of the terms that disclose ``DISCLOSURE`` or more of what a kind of data tells.
 
-    ``beside`` has a row for each term next to personal data: ``term``,
-    ``kind`` and ``value``. Only terms met beside ``SUPPORT`` different values
-    are judged, so copies of one document prove nothing.
+    ``near`` has for each term and kind the uses beside such data (``near``)
+    and the number of different ``values`` there. Only terms met beside
+    ``SUPPORT`` values are judged, so copies of one document prove nothing.
     """
-    near = stored(beside.groupBy("term", "kind", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("term", "kind").agg(
-        F.sum("n").alias("near"), F.count(F.lit(1)).alias("values")), "beside")
-    judged = near.where(F.col("values") >= SUPPORT)
-    counted = docs.select("text").mapInArrow(_count_words, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    wanted = judged.select("term").distinct().withColumnRenamed("term", "wanted")
-    uses = stored(counted.join(wanted, F.col("term") == F.col("wanted"), "left").where("wanted is not null or term is null").select("term", "n"), "uses")
     total = uses.where("term is null").agg(F.sum("n")).first()[0]
     kinds = dict(near.groupBy("kind").agg(F.sum("near")).collect())
     if not total or not kinds:
         return near.select("term", "kind").limit(0)
     expected = F.element_at(F.create_map(*(F.lit(x) for k, n in kinds.items() for x in (k, min(n / total, 0.5)))), F.col("kind"))
     hidden = F.log(F.least(F.lit(1.0), F.col("near") / F.col("n"))) / F.log(expected)
-    return judged.join(uses, "term").where(1 - hidden >= DISCLOSURE).select("term", "kind")
+    return near.where(F.col("values") >= SUPPORT).join(uses, "term").where(1 - hidden >= DISCLOSURE).select("term", "kind")
+
+
+def shared_values(found: DataFrame) -> DataFrame:
+    """``content``, ``value`` and ``copies`` of the texts with a value that ``PROOF`` different texts have."""
+    owned = found.where(F.size("values") > 0).groupBy("content").agg(F.first("values").alias("values"), F.count(F.lit(1)).alias("copies"))
+    owned = stored(owned.select("content", "copies", F.explode("values").alias("value")), "values")
+    return stored(owned.join(owned.groupBy("value").count().where(F.col("count") >= PROOF).select("value"), "value"), "shared_values")
+
+
+def holders(places: DataFrame, owners: DataFrame, uses: DataFrame) -> DataFrame:
+    """``content`` and ``held``: the places of the terms tied to a value in each text with that value.
+
+    No term is tied to one value more than to all of them together, so common
+    words are gone before terms and values are paired.
+    """
+    share = 2**-BITS_LEFT
+    texts = owners.groupBy("content").agg(F.first("copies").alias("copies"))
+    rare = places.join(texts, "content").groupBy("term").agg(F.sum("copies").alias("near")).join(uses, "term").where(F.col("near") >= share * F.col("having"))
+    pairs = places.select("content", "term").join(rare.select("term", "having"), "term").join(owners, "content")
+    tied = pairs.groupBy("term", "value").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("both"), F.first("having").alias("having"))
+    tied = tied.where((F.col("texts") >= PROOF) & (F.col("both") >= share * F.col("having"))).select("term", "value")
+    where = pairs.join(tied, ["term", "value"]).select("content", "term").distinct()
+    return places.join(where, ["content", "term"]).groupBy("content").agg(F.flatten(F.collect_list("places")).alias("held"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row`` and ``spans`` (``start``, ``kind``, ``end``, in code points) for every row of ``docs``.
 
-    ``kind`` is a place in ``KINDS``; the last one marks disclosing terms. A
-    null or empty text has no spans. Repeated rows have the same spans.
+    ``kind`` is a place in ``KINDS``; the last two mark words that give data
+    away. A null or empty text has no spans, an empty table no rows. Repeated
+    rows have the same spans. Texts are searched whole, however long.
     """
     clue = F.when(F.col("text").rlike("[0-9@]"), F.col("text"))
-    found = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.arrow_udf(_find, FOUND_TYPE)(clue).alias("f")).select(
-        "doc_id", "row", "f.*"), "personal_data")
+    content = F.xxhash64("text").alias("content")
+    found = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), content, F.arrow_udf(_find, FOUND_TYPE)(clue).alias("f")).select(
+        "doc_id", "row", "content", "f.*"), "personal_data")
     beside = found.select("row", F.inline("beside"))
-    terms = stored(disclosing_terms(docs, beside), "disclosing_terms")
-    spans = beside.join(terms, ["term", "kind"]).select("row", F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end").alias("span"))
-    extra = spans.groupBy("row").agg(F.collect_set("span").alias("extra"))
-    everything = F.when(F.col("extra").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "extra")))
-    return found.join(extra, "row", "left").select("doc_id", "row", everything.alias("spans"))
+    near = stored(beside.groupBy("term", "kind", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("term", "kind").agg(
+        F.sum("n").alias("near"), F.count(F.lit(1)).alias("values")), "beside")
+    owners = shared_values(found)
+    texts = docs.select("text", content).join(owners.select("content").distinct(), "content", "left_semi")
+    kind = "array<struct<term: string, places: array<struct<start: int, kind: int, end: int>>>>"
+    places = stored(texts.select("content", F.inline(F.arrow_udf(_places, kind)("text"))).dropDuplicates(["content", "term"]), "places")
+    repeated = places.groupBy("term").count().where(F.col("count") >= PROOF)
+    uses = term_uses(docs, near.where(F.col("values") >= SUPPORT).select("term").unionByName(repeated.select("term")))
+    labels = stored(disclosing_terms(near, uses), "disclosing_terms")
+    extra = beside.join(labels, ["term", "kind"]).select("row", F.struct("start", F.lit(LABEL).alias("kind"), "end").alias("span")).groupBy("row").agg(
+        F.collect_set("span").alias("extra"))
+    none = F.array().cast("array<struct<start: int, kind: int, end: int>>")
+    everything = F.array_sort(F.concat("spans", F.coalesce("extra", none), F.coalesce("held", none)))
+    return found.join(extra, "row", "left").join(stored(holders(places, owners, uses), "holders"), "content", "left").select("doc_id", "row", everything.alias("spans"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span replaced by its kind in angle brackets and disclosing terms taken out.
+    """``docs`` with every span replaced by its kind in angle brackets and labels taken out.
 
     All rows and columns stay, whatever the columns are called. A null text
     stays null, an empty one empty, and repeated rows are redacted alike.
@@ -192,7 +264,7 @@ def redact(docs: DataFrame) -> DataFrame:
             done, parts = 0, []
             for s in found if text else ():
                 if s["end"] > done:
-                    parts += [text[done : max(done, s["start"])], "" if KINDS[s["kind"]] == "term" else f"<{KINDS[s['kind']]}>"]
+                    parts += [text[done : max(done, s["start"])], "" if s["kind"] == LABEL else f"<{KINDS[s['kind']]}>"]
                     done = s["end"]
             out.append(text and "".join(parts) + text[done:])
         return pa.array(out, pa.string())
@@ -211,6 +283,6 @@ def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: how much personal data of each kind it has, a digest of the pattern matches, and all spans."""
     found = find_personal_data(spark.read.parquet(table_path(tables, "documents")))
     of = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
-    counts = [F.size(of(i)).cast("long").alias(f"n_{name}") for i, name in enumerate(KINDS[:-1])]
-    matched = _listed(F.filter("spans", lambda s: s["kind"] < len(KINDS) - 1))
+    counts = [F.size(of(i)).cast("long").alias(f"n_{name}") for i, name in enumerate(KINDS[:LABEL])]
+    matched = _listed(F.filter("spans", lambda s: s["kind"] < LABEL))
     return found.select("doc_id", *counts, F.sha2(matched, 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
