@@ -13,15 +13,18 @@ chosen by a hash of their id. All texts are then scored where they are read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.textarrays import Texts, slices
-from quarry.session import table_path
+from quarry.session import stored, table_path
 
 # Labelled texts per language that the centroids are fitted on, at most about.
 FIT_TEXTS = 600
@@ -99,36 +102,57 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.
     return centres, (rows @ centres.T).argmax(axis=1)
 
 
-def fit_centroids(texts: pa.Array, languages: np.ndarray) -> Centroids | None:
-    """Centroids of labelled texts; None when there is none with a letter."""
-    counts = np.concatenate([gram_counts(t) for t in slices(texts, 1 << 20)] or [np.zeros((0, FEATURES), np.float32)])
-    used = counts.sum(axis=1) > 0
-    counts, languages = counts[used], languages[used]
-    if not len(counts):
-        return None
-    idf = (1 + np.log(len(counts) / (1 + (counts > 0).sum(axis=0)))).clip(0.1).astype(np.float32)
-    directions, names, least = [], [], []
-    for language in sorted(set(languages)):
-        rows = _unit(np.sqrt(counts[languages == language]) * idf)
-        centres, own = cluster(rows, CENTROIDS)
-        similarity = (rows * centres[own]).sum(axis=1)
-        for c in set(own):
-            directions.append(centres[c])
-            names.append(language)
-            least.append(np.quantile(similarity[own == c], REJECTED_SHARE))
-    return Centroids(idf, np.stack(directions), np.array(names, object), np.array(least))
+def count_blocks(column: pa.Array) -> Iterator[np.ndarray]:
+    """``gram_counts`` of a column, for up to 256 texts at a time."""
+    for part in slices(column, 1 << 20):
+        for first in range(0, len(part), 256):
+            offsets = part.offsets[first : first + 257]
+            yield gram_counts(Texts(part.data[offsets[0] : offsets[-1]], offsets - offsets[0]))
+
+
+def _texts_with_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row: for each feature the texts that have it, then the texts that have any."""
+    total = np.zeros(FEATURES + 1)
+    for batch in batches:
+        for counts in count_blocks(batch.column(0)):
+            total += np.append((counts > 0).sum(axis=0), (counts.sum(axis=1) > 0).sum())
+    yield pa.RecordBatch.from_arrays([pa.array([total])], ["having"])
 
 
 def fit_on(known: DataFrame) -> Centroids | None:
-    """Centroids of the rows of ``known`` (doc_id, text, lang); rows without a text or a language are left out."""
+    """Centroids of the rows of ``known`` (doc_id, text, lang); rows without a text or a language are left out.
+
+    Each language is clustered in a task of its own, on about ``FIT_TEXTS``
+    texts chosen by their doc_id. Only the centroids reach the caller. None
+    when no text has a letter.
+    """
     known = known.where("text is not null and lang is not null")
     totals = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
     if not totals:
         return None
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, FIT_TEXTS / n))), F.col("lang"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = known.where(place < share).select("doc_id", "text", "lang").orderBy("doc_id", "text", "lang").toArrow()
-    return fit_centroids(sample["text"].combine_chunks(), np.array(sample["lang"].to_pylist(), object))
+    sample = stored(known.where(place < share).select("doc_id", "text", "lang"), "language_sample")
+    having = sample.select("text").mapInArrow(_texts_with_gram, "having array<double>").agg(Summarizer.sum(array_to_vector("having")).alias("n"))
+    summed = having.select(vector_to_array("n").alias("n")).first()[0]
+    if not summed or not summed[-1]:
+        return None
+    idf = (1 + np.log(summed[-1] / (1 + np.array(summed[:-1])))).clip(0.1).astype(np.float32)
+
+    def fit(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        counts = np.concatenate(list(count_blocks(texts["text"].combine_chunks())))
+        rows = _unit(np.sqrt(counts[counts.sum(axis=1) > 0]) * idf)
+        centres, own = cluster(rows, CENTROIDS) if len(rows) else (rows, np.zeros(0, int))
+        used = np.unique(own)
+        similarity = (rows * centres[own]).sum(axis=1)
+        least = [float(np.quantile(similarity[own == c], REJECTED_SHARE)) for c in used]
+        return pa.table({"lang": pa.array([texts["lang"][0].as_py()] * len(used), pa.string()), "cluster": pa.array(used, pa.int64()),
+                         "direction": pa.array(list(centres[used]), pa.list_(pa.float32())), "least": pa.array(least, pa.float64())})
+
+    found = sample.groupBy("lang").applyInArrow(fit, "lang string, cluster long, direction array<float>, least double").orderBy("lang", "cluster").toArrow()
+    directions = found["direction"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    return Centroids(idf, directions, np.array(found["lang"].to_pylist(), object), found["least"].to_numpy())
 
 
 def identify(centroids: Centroids | None, text: str = "text") -> Column:
@@ -143,14 +167,11 @@ def identify(centroids: Centroids | None, text: str = "text") -> Column:
         known = has_letter.to_numpy(zero_copy_only=False) & (centroids is not None)
         languages, score, accepted = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
         at = 0
-        for part in slices(texts, 1 << 20) if centroids else ():
-            for first in range(0, len(part), 256):
-                offsets = part.offsets[first : first + 257]
-                rows = gram_counts(Texts(part.data[offsets[0] : offsets[-1]], offsets - offsets[0]))
-                best, similarity = centroids.nearest(rows)
-                here = slice(at, at := at + len(rows))
-                languages[here], score[here] = centroids.languages[best], similarity
-                accepted[here] = similarity >= centroids.least[best]
+        for rows in count_blocks(texts) if centroids else ():
+            best, similarity = centroids.nearest(rows)
+            here = slice(at, at := at + len(rows))
+            languages[here], score[here] = centroids.languages[best], similarity
+            accepted[here] = similarity >= centroids.least[best]
         languages[~known], score[~known], accepted[~known] = UNKNOWN, 0, False
         return pa.StructArray.from_arrays(
             [pa.array(languages, pa.string()), pa.array(score), pa.array(accepted)], ["lang", "score", "accepted"]
