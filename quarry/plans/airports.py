missed_connections: shuffle each side of the join once

Symptom: the query shuffled 203 MB for 0.05 GB of flights, about four times what it read.
Evidence: repeated flights were merged by a shuffle on all their columns, then both sides were shuffled again by airport and time slot for the join.
Fix: shuffle by airport and slot first; repeated flights are merged there in the sort order that the merge join needs, without a hash table of distinct rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2004 -> 657 s, shuffle 2.15 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.43 GB, longest task 79 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10608 -> 3661 s, shuffle 12.93 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.59 GB, longest task 130 -> 38 s, peak JVM execution memory of a task 436 -> 218 MB; with hot keys, at 1 GB of input CPU 2021 -> 637 s, shuffle 2.13 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.43 GB, longest task 81 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_decimal, parse_whole
@@ -81,7 +81,7 @@ def clock_minutes(c: str) -> Column:
 
 
 def _scheduled(flights: DataFrame) -> DataFrame:
-    """Flown flights with their scheduled times in minutes since 1970, repeated rows as one with their number ``n``."""
+    """Flown flights with their scheduled times in minutes since 1970."""
     day = F.concat_ws("-", *(F.lpad(parse_whole(c).cast("string"), n, "0") for c, n in (("Year", 4), ("Month", 2), ("DayofMonth", 2)))).try_cast("date")
     leaves, lands = clock_minutes("CRSDepTime"), clock_minutes("CRSArrTime")
     times = flights.where(not_cancelled()).select(
@@ -92,6 +92,18 @@ def _scheduled(flights: DataFrame) -> DataFrame:
     return times.withColumns({"leaves": F.col("day") + F.col("leaves"), "lands": F.col("day") + F.col("lands")}).drop("day")
 
 
+def _dealt_out(flights: DataFrame, copies: str) -> DataFrame:
+    """Flights shuffled by airport and slot, repeated rows as one with their number ``copies``.
+
+    Repeats lie next to each other in the order that the merge join needs
+    anyway, so they take neither a shuffle of their own nor a table of all
+    distinct rows in memory.
+    """
+    same = Window.partitionBy("airport", "slot", *(c for c in flights.columns if c not in ("airport", "slot"))).orderBy("slot")
+    numbered = flights.repartition("airport", "slot").withColumns({copies: F.row_number().over(same), "next": F.lead("slot").over(same)})
+    return numbered.where(F.col("next").isNull()).drop("next")
+
+
 def missed_connections(flights: DataFrame) -> DataFrame:
     """Possible connections at each airport, and how many of them were missed.
 
@@ -101,16 +113,16 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     """
     span = LONGEST - SHORTEST
     times = _scheduled(flights)
-    copies = F.count(F.lit(1))
-    first = times.dropna(subset=["arrival_delay"]).groupBy(F.col("dest").alias("airport"), F.col("origin").alias("came_from"), "lands", "arrival_delay").agg(copies.alias("n"))
-    second = times.dropna(subset=["departure_delay"]).groupBy(F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), "leaves", "departure_delay").agg(copies.alias("m"))
     slot = F.floor((F.col("lands") + SHORTEST) / span)
-    first = first.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    second = second.withColumn("slot", F.floor(F.col("leaves") / span))
+    first = times.dropna(subset=["arrival_delay"]).select(
+        F.col("dest").alias("airport"), F.explode(F.array(slot, slot + 1)).alias("slot"), F.col("origin").alias("came_from"), "lands", "arrival_delay")
+    second = times.dropna(subset=["departure_delay"]).select(
+        F.col("origin").alias("airport"), F.floor(F.col("leaves") / span).alias("slot"), F.col("dest").alias("goes_to"), "leaves", "departure_delay")
     wait = F.col("leaves") - F.col("lands")
-    pairs = first.join(second, ["airport", "slot"]).where(wait.between(SHORTEST, LONGEST) & (F.col("came_from") != F.col("goes_to")))
+    met = _dealt_out(first, "n").join(_dealt_out(second, "m"), ["airport", "slot"])
+    pairs = met.where(wait.between(SHORTEST, LONGEST) & (F.col("came_from") != F.col("goes_to")))
     late = F.col("arrival_delay") - F.col("departure_delay") > wait
-    both = F.col("n") * F.col("m")
+    both = F.col("n").cast("bigint") * F.col("m")
     counts = pairs.groupBy("airport").agg(F.sum(both).alias("connections"), F.sum(F.when(late, both).otherwise(0)).alias("missed"))
     return counts.withColumn("percentageMissed", F.col("missed") / F.col("connections") * 100)
 

@@ -52,3 +52,21 @@ def test_connections_at_the_edges(spark):
     rows = [first, *(flight("h ", d, DayofMonth="29", CRSDepTime=t, CRSArrTime="2400", DepDelay=late, ArrDelay="NA") for t, d, late in onward)]
     got = ap.missed_connections(spark.createDataFrame([*rows, first], FLIGHT_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("H", 4, 2, 50.0)]
+
+
+def test_repeated_flights_count_each_time(spark):
+    first = flight("A", "H", CRSDepTime="800", CRSArrTime="900", ArrDelay="61", DepDelay="0")
+    onward = flight("H", "B", CRSDepTime="1000", CRSArrTime="1100", ArrDelay="0", DepDelay="0")
+    other = flight("H", "B", CRSDepTime="1000", CRSArrTime="1100", ArrDelay="0", DepDelay="1.5")
+    unknown = [flight(None, "H", CRSDepTime="800", CRSArrTime="900", ArrDelay="0"), flight("A", "H", CRSDepTime="800", ArrDelay="0"),
+               flight("A", "H", CRSDepTime="800", CRSArrTime="900"), flight("H", "B", CRSDepTime="1000", CRSArrTime="1100"),
+               flight("A", "H", CRSDepTime="800", CRSArrTime="900", ArrDelay="0", Cancelled=None)]
+    rows = [*[first] * 2, *[onward] * 3, other, *unknown * 2]
+    assert [tuple(r) for r in ap.missed_connections(spark.createDataFrame(rows, FLIGHT_SCHEMA)).collect()] == [("H", 8, 6, 75.0)]
+    assert ap.missed_connections(spark.createDataFrame(unknown, FLIGHT_SCHEMA)).count() == 0
+
+
+def test_connections_shuffle_each_side_once(spark):
+    flights = spark.createDataFrame([flight("A", "H")], FLIGHT_SCHEMA)  # of unknown size, so neither side is broadcast
+    plan = ap.missed_connections(flights)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 3  # arrivals, departures, counts
