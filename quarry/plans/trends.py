trending_tags_60s: shuffle pane counts, not their copies per window

Symptom: the query shuffled 117 MB for 0.02 GB of posts, over five times what it read.
Evidence: every pane count was repeated for the 30 windows that contain it and then shuffled by window and tag: 374 thousand rows became 9.2 million.
Fix: pane counts are dealt out by stretch of time and tag first; each tag's count is then followed from window to window in sort order, which also replaces two hash aggregations of all windows and tags.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 420 -> 382 s, shuffle 1.08 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 102 MB; at 6 GB of input CPU 844 -> 558 s, shuffle 3.79 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 151 -> 103 MB; with hot keys, at 1 GB of input CPU 426 -> 356 s, shuffle 1.08 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 102 MB.

@@ -5,9 +5,9 @@ that starts with ``#``; it is kept verbatim (case, punctuation, a bare ``#``).
 Windows of L seconds slide by S seconds on an event-time column, with starts
 at multiples of S since the epoch.
 
-The window jobs count per (pane, tag) first and expand pane counts into
-windows (see ``quarry.operators.windows``), then keep the top ten per window
-with a window-group limit. The same pane counts serve the batch jobs here and
+The window jobs count per (pane, tag) first and shuffle these counts before
+they expand them into windows (see ``quarry.operators.windows``), then keep the
+top ten per window with a window-group limit. The same pane counts serve the batch jobs here and
 the streaming jobs in ``quarry.streaming.posts``, which produce them per
 micro-batch.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
@@ -25,6 +25,8 @@ from quarry.session import stored
 from quarry.sources.tables import read_table
 
 SLIDE_SECONDS = 2
+# Window lengths in a stretch of time, whose windows are counted together. It shares the panes of one window length with the next stretch.
+STRETCH_WINDOWS = 10
 
 
 def tokens_of(text: Column) -> Column:
@@ -68,12 +70,31 @@ def window_tag_counts(panes: DataFrame, length: int, slide: int = SLIDE_SECONDS)
 
     ``panes`` may hold several rows for one (pane, tag), such as the partials
     of several stream batches: their counts add up.
+
+    The pane counts are shuffled, not their copies for every window. They are
+    dealt out in order of time and tag, so that few tasks share a window, and
+    in stretches of time, so that no tag stays in one task for good. A tag's
+    count is then followed from window to window: it changes only where a pane
+    enters or leaves.
     """
-    return (
-        expand_panes(panes, length, slide)
-        .groupBy("window_start", "tag")
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )
+    reach, stretch = length - slide, STRETCH_WINDOWS * length
+    pane, count, since = F.col("pane"), F.col("count"), F.col("since")
+    stretches = F.sequence(F.floor((pane - reach) / stretch), F.floor(pane / stretch))
+    # With a fixed number of parts, adaptive execution does not join them: they are small only until the windows are made.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = panes.select(F.explode(stretches).alias("stretch"), "tag", "pane", "count").repartitionByRange(parts, "stretch", "tag")
+
+    enters = F.struct((pane - reach).alias("since"), count.alias("change"))
+    leaves = F.struct((pane + slide).alias("since"), (-count).alias("change"))
+    in_time = Window.partitionBy("stretch", "tag").orderBy("since")
+    runs = dealt.select("stretch", "tag", F.inline(F.array(enters, leaves))).select(
+        "stretch", "tag", "since", F.lead("since").over(in_time).alias("until"), F.sum("change").over(in_time).alias("count"))
+
+    # A run ends when the panes of its first window have left, if not before, so all its windows contain the last pane of the first one.
+    runs = runs.where((count > 0) & (since < F.col("until"))).withColumn("pane", since + reach)
+    start = F.col("window_start")
+    windows = expand_panes(runs, length, slide).where((start < F.col("until")) & (F.floor(start / stretch) == F.col("stretch")))
+    return windows.select("window_start", "tag", count.cast("bigint").alias("count"))
 
 
 def trending(window_counts: DataFrame, length: int, k: int = 10) -> DataFrame:

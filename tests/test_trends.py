@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -46,6 +47,28 @@ def test_windows_from_panes_match_direct_windows(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, direct.collect()))
 
 
+@pytest.mark.parametrize("length", [2, 10, 60])
+def test_window_counts_of_any_panes(spark, length):
+    # Crowded and sparse tags over several stretches of time, from before 1970 on; some panes come in parts, one has no time.
+    panes = [(p, tag, 1 + p % 3) for tag, step in (("#all", 2), ("#some", 14), ("#few", 62), ("#rare", 998)) for p in range(-700, 1300, step)]
+    panes += [(0, "#all", 5), (0, "#all", 1), (4, "#parts", 1), (4, "#parts", 2), (None, "#never", 1)]
+    want = Counter()
+    for pane, tag, count in panes:
+        for start in range(pane - length + 2, pane + 1, 2) if pane is not None else ():
+            want[start, tag] += count
+    got = tr.window_tag_counts(spark.createDataFrame(panes, ps.PANES_SCHEMA), length)
+    assert got.columns == ["window_start", "tag", "count"]
+    assert sorted(map(tuple, got.collect())) == sorted((*k, n) for k, n in want.items())
+    assert tr.window_tag_counts(spark.createDataFrame([], ps.PANES_SCHEMA), length).count() == 0
+
+
+def test_panes_are_shuffled_before_their_windows_are_made(spark):
+    panes = spark.createDataFrame([(0, "#a", 1)], ps.PANES_SCHEMA)
+    plan = tr.window_tag_counts(panes, 60)._jdf.queryExecution().executedPlan().toString()
+    shuffle = plan.index("Exchange")
+    assert plan.count("Exchange") == 1 and "window_start" in plan[:shuffle] and "window_start" not in plan[shuffle:]
+
+
 def test_trending_ranks_and_ties(spark):
     df = posts_of(spark, [(1, 0, "#b #a"), (2, 1, "#a #c"), (3, 1, "#b")])
     ranking = tr.trending(tr.window_tag_counts(tr.tag_panes(df), 10), 10)
