tag_window_totals: one shuffle of pane counts for both window lengths

Symptom: the query shuffled 122 MB for 0.02 GB of posts, over five times what it read.
Evidence: 114 MB of it were copies of pane counts for every window, which the shared window counts no longer shuffle; what was left read the stream's state four times and shuffled the same pane counts for each window length.
Fix: the pane counts are stored once, and the 60 s and 10 s windows are made from one shuffle of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 364 s, shuffle 1.24 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 859 -> 516 s, shuffle 4.29 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 103 MB; with hot keys, at 1 GB of input CPU 410 -> 287 s, shuffle 1.24 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -65,7 +65,7 @@ def tag_panes(posts: DataFrame, time_column: str = "created_at", slide: int = SL
     return tags.groupBy("pane", "tag").agg(F.count(F.lit(1)).alias("count"))
 
 
-def window_tag_counts(panes: DataFrame, length: int, slide: int = SLIDE_SECONDS) -> DataFrame:
+def window_tag_counts(panes: DataFrame, length: int, slide: int = SLIDE_SECONDS, longest: int | None = None) -> DataFrame:
     """Occurrences per (window, tag) from pane counts; ``window_start`` in epoch seconds.
 
     ``panes`` may hold several rows for one (pane, tag), such as the partials
@@ -76,10 +76,14 @@ def window_tag_counts(panes: DataFrame, length: int, slide: int = SLIDE_SECONDS)
     in stretches of time, so that no tag stays in one task for good. A tag's
     count is then followed from window to window: it changes only where a pane
     enters or leaves.
+
+    Counts of several window lengths over the same files can share the shuffle
+    if each is told the ``longest`` of them.
     """
-    reach, stretch = length - slide, STRETCH_WINDOWS * length
+    longest = longest or length
+    reach, stretch = length - slide, STRETCH_WINDOWS * longest
     pane, count, since = F.col("pane"), F.col("count"), F.col("since")
-    stretches = F.sequence(F.floor((pane - reach) / stretch), F.floor(pane / stretch))
+    stretches = F.sequence(F.floor((pane - (longest - slide)) / stretch), F.floor(pane / stretch))
     # With a fixed number of parts, adaptive execution does not join them: they are small only until the windows are made.
     parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = panes.select(F.explode(stretches).alias("stretch"), "tag", "pane", "count").repartitionByRange(parts, "stretch", "tag")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from quarry.operators.windows import window_bounds
 from quarry.plans import trends
-from quarry.session import fresh_folder, table_path
+from quarry.session import fresh_folder, stored, table_path
 from quarry.sources.tables import POSTS_SCHEMA
 from quarry.streaming.deliveries import deliver
 from quarry.streaming.running import exists, keep_totals, read_totals, run, stream_table
@@ -136,10 +136,14 @@ def trending_tags_keywords_job(spark: SparkSession, folder: str, keywords: Seque
 
 
 def tag_window_totals_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Distinct tags and occurrences per 60 s and 10 s window, from one pane stream."""
-    panes = _panes_from_table(spark, folder, work or fresh_folder(spark, "tag_window_totals"))
+    """Distinct tags and occurrences per 60 s and 10 s window, from one pane stream.
+
+    The pane counts are stored: so the stream's state is read once, and both
+    lengths share one shuffle, which Spark only allows if it starts from files.
+    """
+    panes = stored(_panes_from_table(spark, folder, work or fresh_folder(spark, "tag_window_totals")), "tag_panes")
     return trends.window_totals(trends.window_tag_counts(panes, 60), 60).unionByName(
-        trends.window_totals(trends.window_tag_counts(panes, 10), 10)
+        trends.window_totals(trends.window_tag_counts(panes, 10, longest=60), 10)
     )
 
 

@@ -59,6 +59,8 @@ def test_window_counts_of_any_panes(spark, length):
     got = tr.window_tag_counts(spark.createDataFrame(panes, ps.PANES_SCHEMA), length)
     assert got.columns == ["window_start", "tag", "count"]
     assert sorted(map(tuple, got.collect())) == sorted((*k, n) for k, n in want.items())
+    beside_longer = tr.window_tag_counts(spark.createDataFrame(panes, ps.PANES_SCHEMA), length, longest=90)
+    assert sorted(map(tuple, beside_longer.collect())) == sorted((*k, n) for k, n in want.items())
     assert tr.window_tag_counts(spark.createDataFrame([], ps.PANES_SCHEMA), length).count() == 0
 
 
@@ -69,6 +71,13 @@ def test_panes_are_shuffled_before_their_windows_are_made(spark):
     assert plan.count("Exchange") == 1 and "window_start" in plan[:shuffle] and "window_start" not in plan[shuffle:]
 
 
+def test_totals_of_both_lengths_share_a_shuffle(spark, sf001):
+    totals = ps.tag_window_totals_job(spark, sf001)
+    assert {r.window_seconds for r in totals.collect()} == {10, 60}
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan and "StateTable" not in plan
+
+
 def test_trending_ranks_and_ties(spark):
     df = posts_of(spark, [(1, 0, "#b #a"), (2, 1, "#a #c"), (3, 1, "#b")])
     ranking = tr.trending(tr.window_tag_counts(tr.tag_panes(df), 10), 10)
