missed_connections: parse the flights once for both sides of the join

Symptom: with the shuffles halved, the query still took 2123 CPU seconds a GB, nearly all of it before the first shuffle.
Evidence: arrivals and departures each parsed dates, times, delays and airports out of text, and each did so twice, in the filter for complete rows and again for the values.
Fix: the parsed times are stored once and both sides of the join read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2004 -> 657 s, shuffle 2.15 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.43 GB, longest task 79 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10608 -> 3661 s, shuffle 12.93 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.59 GB, longest task 130 -> 38 s, peak JVM execution memory of a task 436 -> 218 MB; with hot keys, at 1 GB of input CPU 2021 -> 637 s, shuffle 2.13 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.43 GB, longest task 81 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -110,9 +110,10 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     Flights meet on the airport and a slot of time as long as the range of
     connecting times, so an arrival looks into two slots only, and a hub's
     flights are spread over its slots. Pairs are counted where they are made.
+    Both sides read the stored times, so the flights' texts are parsed once.
     """
     span = LONGEST - SHORTEST
-    times = _scheduled(flights)
+    times = stored(_scheduled(flights), "scheduled_flights")
     slot = F.floor((F.col("lands") + SHORTEST) / span)
     first = times.dropna(subset=["arrival_delay"]).select(
         F.col("dest").alias("airport"), F.explode(F.array(slot, slot + 1)).alias("slot"), F.col("origin").alias("came_from"), "lands", "arrival_delay")

@@ -66,7 +66,12 @@ def test_repeated_flights_count_each_time(spark):
     assert ap.missed_connections(spark.createDataFrame(unknown, FLIGHT_SCHEMA)).count() == 0
 
 
-def test_connections_shuffle_each_side_once(spark):
-    flights = spark.createDataFrame([flight("A", "H")], FLIGHT_SCHEMA)  # of unknown size, so neither side is broadcast
-    plan = ap.missed_connections(flights)._jdf.queryExecution().executedPlan().toString()
+def test_connections_parse_and_shuffle_once(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")  # as if both sides were large
+    try:
+        plan = ap.missed_connections(spark.createDataFrame([flight("A", "H")], FLIGHT_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
     assert "SortMergeJoin" in plan and plan.count("Exchange") == 3  # arrivals, departures, counts
+    assert "regexp_replace" not in plan and plan.count("FileScan") == 2  # both sides read parsed times
